@@ -326,3 +326,224 @@ def acuity_by_window(spark: SparkSession, data_dir: str,
     target = path or shared_path(spark, "tables", "acuity_by_window")
     out.write.mode("overwrite").partitionBy("window").parquet(target)
     return spark.read.parquet(target).select("study_id", "window", *SCORE_COLUMNS)
+
+
+# ------------------------------------------------------------ reference SQL
+# Plain SQL statements of the same results over tables registered under their
+# names; tests run them on DuckDB and compare with the Spark jobs. Decimal
+# rounding goes through the shortest decimal text of each double so that
+# 0.285 rounds half-up to 0.29.
+
+_W0 = """
+cw AS (SELECT study_id, patient_id, rosc FROM cohort WHERE rosc IS NOT NULL),
+ws AS (SELECT cw.study_id, cw.rosc, s.* FROM cw JOIN signals s USING (patient_id)
+       WHERE s.time <= cw.rosc + INTERVAL 12 HOUR)"""
+
+WINDOW_FILTER_SQL = f"""
+WITH {_W0}
+SELECT study_id, patient_id, rosc, parameter_id, time, value FROM ws
+"""
+
+COHORT_JOIN_SQL = """
+SELECT c.study_id, c.patient_id, c.rosc, s.parameter_id, s.time, s.value, s.entered_at
+FROM cohort c JOIN signals s USING (patient_id)
+"""
+
+INTERVAL_JOIN_SQL = """
+SELECT c.study_id, s.parameter_id, count(*) AS n, count(s.value) AS n_values,
+       min(s.time) AS first_time, max(s.time) AS last_time
+FROM cohort c JOIN signals s USING (patient_id)
+WHERE c.rosc IS NOT NULL AND s.time > c.rosc + INTERVAL 12 HOUR
+  AND s.time <= c.rosc + INTERVAL 36 HOUR
+GROUP BY 1, 2
+"""
+
+STUDY_ORDER_SQL = """
+SELECT study_id, CAST(study_id AS INTEGER) AS study_no,
+       CAST(row_number() OVER (ORDER BY CAST(study_id AS INTEGER)) AS INTEGER) AS position
+FROM cohort
+"""
+
+PLAUSIBLE_VALUES_SQL = f"""
+WITH {_W0},
+codes AS (SELECT * FROM (VALUES (7457), (5690), (615)) t(parameter_id)),
+f AS (
+  SELECT parameter_id, value,
+         CASE WHEN parameter_id = 7457 THEN CAST(trunc(value) AS BIGINT) <= 5000
+              ELSE CAST(CAST(CAST(value AS VARCHAR) AS DECIMAL(38,10)) AS DECIMAL(18,2)) <= 1000
+         END AS ok
+  FROM ws WHERE parameter_id IN (7457, 5690, 615))
+SELECT codes.parameter_id,
+       count(CASE WHEN value IS NOT NULL AND ok THEN 1 END) AS kept,
+       count(CASE WHEN value IS NOT NULL AND NOT ok THEN 1 END) AS dropped,
+       count(CASE WHEN f.parameter_id IS NOT NULL AND value IS NULL THEN 1 END) AS nulls
+FROM codes LEFT JOIN f USING (parameter_id)
+GROUP BY 1
+"""
+
+PLATELETS_WORST_SQL = f"""
+WITH {_W0},
+p AS (SELECT study_id, min(CAST(trunc(value) AS INTEGER)) AS plt FROM ws
+      WHERE parameter_id = 7457 AND value IS NOT NULL AND trunc(value) <= 5000
+      GROUP BY 1)
+SELECT c.study_id, p.plt FROM cohort c LEFT JOIN p USING (study_id)
+"""
+
+_DEC2 = "CAST(CAST(CAST(value AS VARCHAR) AS DECIMAL(38,10)) AS DECIMAL(18,2))"
+
+LAB_WORST_HIGH_SQL = f"""
+WITH {_W0},
+d AS (SELECT study_id, parameter_id, {_DEC2} AS v FROM ws
+      WHERE parameter_id IN (5690, 615) AND value IS NOT NULL),
+p AS (SELECT study_id,
+             max(CASE WHEN parameter_id = 5690 AND v <= 1000 THEN v END) AS bili,
+             max(CASE WHEN parameter_id = 615 AND v <= 1000 THEN v END) AS cr
+      FROM d GROUP BY 1)
+SELECT c.study_id, p.bili, p.cr FROM cohort c LEFT JOIN p USING (study_id)
+"""
+
+GCS_WORST_SQL = """
+WITH g AS (SELECT c.study_id, min(g.gcs) AS gcs FROM cohort c JOIN gcs g USING (patient_id)
+           WHERE c.rosc IS NOT NULL AND g.time <= c.rosc + INTERVAL 12 HOUR GROUP BY 1)
+SELECT c.study_id, g.gcs FROM cohort c LEFT JOIN g USING (study_id)
+"""
+
+O2SAT_WORST_SQL = f"""
+WITH {_W0},
+s AS (SELECT study_id, value, time FROM ws WHERE parameter_id = 277 AND value IS NOT NULL),
+m AS (SELECT study_id, min(value) AS v FROM s GROUP BY 1),
+t AS (SELECT m.study_id, CAST(trunc(m.v) AS INTEGER) AS o2sat, min(s.time) AS o2sat_time
+      FROM m JOIN s ON s.study_id = m.study_id AND s.value = m.v GROUP BY 1, 2)
+SELECT c.study_id, t.o2sat, t.o2sat_time FROM cohort c LEFT JOIN t USING (study_id)
+"""
+
+MAP_WORST_SQL = f"""
+WITH {_W0},
+sy AS (SELECT study_id, time, value AS sys FROM ws WHERE parameter_id IN (50, 179, 5309)),
+di AS (SELECT study_id, time, value AS dia FROM ws WHERE parameter_id IN (51, 180, 5310)),
+p AS (SELECT sy.study_id, min((di.dia / 133.3222 * 2 + sy.sys / 133.3222) / 3) AS map
+      FROM sy JOIN di ON sy.study_id = di.study_id AND sy.time = di.time
+      WHERE di.dia > 0 AND sy.sys > di.dia GROUP BY 1)
+SELECT c.study_id, p.map FROM cohort c LEFT JOIN p USING (study_id)
+"""
+
+_RATES = """
+r AS (SELECT c.study_id,
+        max(CASE WHEN parameter_id = 1662 THEN original_rate END) AS dopamine_rate,
+        max(CASE WHEN parameter_id = 1653 THEN original_rate END) AS dobutamine_rate,
+        max(CASE WHEN parameter_id = 1289 THEN original_rate END) AS epinephrine_rate,
+        max(CASE WHEN parameter_id = 1906 THEN original_rate END) AS norepinephrine_rate,
+        max(CASE WHEN parameter_id = 1749 THEN original_rate END) AS phenylephrine_rate,
+        max(CASE WHEN parameter_id = 2315 THEN original_rate END) AS vasopressin_rate
+      FROM cohort c JOIN range_signals r USING (patient_id)
+      WHERE c.rosc IS NOT NULL AND r.start_time <= c.rosc + INTERVAL 12 HOUR
+        AND r.status IS NOT NULL AND r.status <> 4 AND r.drip_unit_id IS NOT NULL
+      GROUP BY 1)"""
+
+INFUSION_MAX_RATE_SQL = f"""
+WITH {_RATES}
+SELECT c.study_id, r.dopamine_rate, r.dobutamine_rate, r.epinephrine_rate,
+       r.norepinephrine_rate, r.phenylephrine_rate, r.vasopressin_rate
+FROM cohort c LEFT JOIN r USING (study_id)
+"""
+
+DEMOGRAPHICS_SQL = """
+SELECT c.study_id, c.patient_id, a.diagnosis, a.adm_dt, a.disch_dt,
+       CAST(year(a.adm_dt) - year(p.dob) AS INTEGER) AS age, a.gender, a.weight, a.height
+FROM cohort c JOIN patients p USING (patient_id)
+LEFT JOIN admissions a ON a.person_key = p.person_key
+"""
+
+_OXYGEN = f"""
+{_W0},
+s AS (SELECT study_id, value, time FROM ws WHERE parameter_id = 277 AND value IS NOT NULL),
+m AS (SELECT study_id, min(value) AS v FROM s GROUP BY 1),
+probe AS (SELECT m.study_id, CAST(trunc(m.v) AS INTEGER) AS o2sat, min(s.time) AS t
+          FROM m JOIN s ON s.study_id = m.study_id AND s.value = m.v GROUP BY 1, 2),
+ox AS (SELECT ws.study_id, ws.parameter_id IN (3834, 7287, 7582) AS is_flow, ws.time,
+              CAST(CAST(ws.value AS VARCHAR) AS DECIMAL(38,10)) AS v
+       FROM ws JOIN probe USING (study_id)
+       WHERE ws.parameter_id IN (3834, 7287, 7582, 3835) AND ws.value IS NOT NULL
+         AND ws.time <= probe.t),
+lt AS (SELECT study_id, is_flow, max(time) AS time FROM ox GROUP BY 1, 2),
+lv AS (SELECT ox.study_id, ox.is_flow, ox.time, min(ox.v) AS v
+       FROM ox JOIN lt USING (study_id, is_flow, time) GROUP BY 1, 2, 3),
+o AS (SELECT probe.study_id, probe.o2sat,
+        CAST(max(CASE WHEN is_flow THEN 0.21 + v * 0.00003 END) AS DECIMAL(18,2)) AS flow_fio2,
+        CAST(max(CASE WHEN NOT is_flow THEN v * 0.01 END) AS DECIMAL(18,2)) AS fio2,
+        max(CASE WHEN is_flow THEN lv.time END) AS flow_time,
+        max(CASE WHEN NOT is_flow THEN lv.time END) AS fio2_time
+      FROM probe LEFT JOIN lv USING (study_id) GROUP BY 1, 2)"""
+
+OXYGEN_SOURCES_SQL = f"""
+WITH {_OXYGEN}
+SELECT CAST(study_id AS INTEGER) AS study_id, flow_fio2, fio2, flow_time, fio2_time FROM o
+WHERE TRY_CAST(study_id AS INTEGER) IS NOT NULL
+"""
+
+WORST_PANEL_SQL = f"""
+WITH {_W0},
+{_RATES.strip()},
+p AS (SELECT study_id,
+        min(CASE WHEN parameter_id = 7457 AND value IS NOT NULL AND trunc(value) <= 5000
+                 THEN CAST(trunc(value) AS INTEGER) END) AS plt,
+        max(CASE WHEN parameter_id = 5690 AND value IS NOT NULL AND {_DEC2} <= 1000
+                 THEN {_DEC2} END) AS bili,
+        max(CASE WHEN parameter_id = 615 AND value IS NOT NULL AND {_DEC2} <= 1000
+                 THEN {_DEC2} END) AS cr,
+        CAST(trunc(min(CASE WHEN parameter_id = 277 THEN value END)) AS INTEGER) AS o2sat
+      FROM ws GROUP BY 1),
+g AS (SELECT c.study_id, min(g.gcs) AS gcs FROM cohort c JOIN gcs g USING (patient_id)
+      WHERE c.rosc IS NOT NULL AND g.time <= c.rosc + INTERVAL 12 HOUR GROUP BY 1),
+sy AS (SELECT study_id, time, value AS sys FROM ws WHERE parameter_id IN (50, 179, 5309)),
+di AS (SELECT study_id, time, value AS dia FROM ws WHERE parameter_id IN (51, 180, 5310)),
+mp AS (SELECT sy.study_id, min((di.dia / 133.3222 * 2 + sy.sys / 133.3222) / 3) AS map
+       FROM sy JOIN di ON sy.study_id = di.study_id AND sy.time = di.time
+       WHERE di.dia > 0 AND sy.sys > di.dia GROUP BY 1)
+SELECT c.study_id, p.plt, p.bili, p.cr, g.gcs, mp.map, p.o2sat, r.dopamine_rate,
+       r.dobutamine_rate, r.epinephrine_rate, r.norepinephrine_rate
+FROM cohort c LEFT JOIN p USING (study_id) LEFT JOIN g USING (study_id)
+LEFT JOIN mp USING (study_id) LEFT JOIN r USING (study_id)
+"""
+
+_BANDS = """
+  CASE WHEN plt < 20 THEN 4 WHEN plt < 50 THEN 3 WHEN plt < 100 THEN 2 WHEN plt < 150 THEN 1
+       WHEN plt >= 150 THEN 0 END AS plt_band,
+  CASE WHEN bili > 12 THEN 4 WHEN bili >= 6 THEN 3 WHEN bili >= 2 THEN 2 WHEN bili >= 1.2 THEN 1
+       WHEN bili < 1.2 THEN 0 END AS bili_band,
+  CASE WHEN cr > 5 THEN 4 WHEN cr >= 3.5 THEN 3 WHEN cr >= 2 THEN 2 WHEN cr >= 1.2 THEN 1
+       WHEN cr < 1.2 THEN 1 END AS cr_band,
+  CASE WHEN gcs < 6 THEN 4 WHEN gcs <= 9 THEN 3 WHEN gcs <= 12 THEN 2 WHEN gcs <= 14 THEN 1
+       WHEN gcs > 14 THEN 0 END AS gcs_band"""
+
+ORGAN_BANDS_SQL = f"""
+WITH panel AS ({WORST_PANEL_SQL})
+SELECT study_id, {_BANDS} FROM panel
+"""
+
+CV_BAND_SQL = f"""
+WITH panel AS ({WORST_PANEL_SQL})
+SELECT study_id,
+  CASE WHEN dopamine_rate > 15 OR epinephrine_rate > 0.1 OR norepinephrine_rate > 0.1 THEN 4
+       WHEN dopamine_rate > 5 OR epinephrine_rate <= 0.1 OR norepinephrine_rate <= 0.1 THEN 3
+       WHEN dopamine_rate <= 5 OR dobutamine_rate IS NOT NULL THEN 2
+       WHEN map < 70 THEN 1 WHEN map >= 70 THEN 0 END AS cv_band
+FROM panel
+"""
+
+RESP_BAND_SQL = f"""
+WITH {_OXYGEN},
+f AS (SELECT study_id, o2sat,
+        CASE WHEN fio2 = 0 THEN NULL
+             WHEN fio2 IS NOT NULL AND flow_fio2 IS NULL THEN fio2
+             WHEN fio2 IS NULL AND flow_fio2 IS NOT NULL THEN flow_fio2
+             WHEN fio2_time > flow_time THEN fio2
+             WHEN fio2_time < flow_time THEN flow_fio2 END AS fr
+      FROM o),
+b AS (SELECT study_id,
+        CASE WHEN o2sat < 151 * fr THEN 4 WHEN o2sat <= 235 * fr THEN 3
+             WHEN o2sat <= 315 * fr THEN 2 WHEN o2sat <= 399 * fr THEN 1
+             WHEN o2sat > 399 * fr THEN 0 END AS resp_band
+      FROM f WHERE fr IS NOT NULL AND o2sat IS NOT NULL)
+SELECT c.study_id, b.resp_band FROM cohort c LEFT JOIN b USING (study_id)
+"""
