@@ -41,3 +41,26 @@ def global_positions(df: DataFrame, key: Column, tiebreak: Sequence[Column], nam
     out = ranked.join(F.broadcast(offsets), "_bucket")
     return out.withColumn(name, F.col("_offset") + F.col("_local")).drop(
         "_bucket", "_key", "_local", "_offset")
+
+
+def sorted_positions(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+    """Add ``name`` = 1-based position of each row in the global ``order``.
+
+    The sort is a range-partitioned exchange. The sorted rows are checkpointed
+    to the shared checkpoint folder so the partition layout is fixed; each row
+    then gets its partition's offset (a running sum over one count per
+    partition, broadcast back) plus its index inside the partition.
+    """
+    sorted_df = (df.orderBy(*order)
+                 .withColumn("_mid", F.monotonically_increasing_id())
+                 .checkpoint(eager=True))
+    part = F.shiftright(F.col("_mid"), 33)
+    sizes = sorted_df.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select(
+        "_part",
+        F.coalesce(F.sum("_n").over(W.orderBy("_part").rowsBetween(W.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_offset"))
+    # One row per partition of the sorted data.
+    out = sorted_df.withColumn("_part", part).join(F.broadcast(offsets), "_part")
+    local = F.col("_mid") - F.shiftleft(F.col("_part"), 33)
+    return out.withColumn(name, F.col("_offset") + local + 1).drop("_part", "_mid", "_offset")
