@@ -64,3 +64,28 @@ def sorted_positions(df: DataFrame, order: Sequence[Column], name: str) -> DataF
     out = sorted_df.withColumn("_part", part).join(F.broadcast(offsets), "_part")
     local = F.col("_mid") - F.shiftleft(F.col("_part"), 33)
     return out.withColumn(name, F.col("_offset") + local + 1).drop("_part", "_mid", "_offset")
+
+
+def running_sums(df: DataFrame, order: Sequence[Column], cols: Sequence[str],
+                 prefix: str = "cum_") -> DataFrame:
+    """Add ``cum_<col>`` = running sum of each column in the global ``order`` (inclusive).
+
+    Distributed: the sorted rows are checkpointed, each partition's totals
+    become offsets on a one-row-per-partition table (broadcast back), and the
+    running sum inside a partition is a window over that partition only.
+    """
+    sorted_df = (df.orderBy(*order)
+                 .withColumn("_mid", F.monotonically_increasing_id())
+                 .checkpoint(eager=True))
+    part = F.shiftright(F.col("_mid"), 33)
+    keyed = sorted_df.withColumn("_part", part)
+    totals = keyed.groupBy("_part").agg(*[F.sum(c).alias(f"_t_{c}") for c in cols])
+    before = W.orderBy("_part").rowsBetween(W.unboundedPreceding, -1)
+    offsets = totals.select("_part", *[
+        F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}") for c in cols])
+    inside = W.partitionBy("_part").orderBy("_mid").rowsBetween(W.unboundedPreceding,
+                                                               W.currentRow)
+    out = keyed.join(F.broadcast(offsets), "_part")
+    out = out.select(*df.columns, *[
+        (F.col(f"_o_{c}") + F.sum(c).over(inside)).alias(f"{prefix}{c}") for c in cols])
+    return out
