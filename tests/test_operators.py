@@ -181,9 +181,21 @@ def test_line_parse_and_source_priority(spark):
     assert out == {1: ("b", "two"), 2: ("c", "two")}
 
 
-def test_kde_integrates_to_about_one(spark):
-    df = spark.createDataFrame([(float(v),) for v in [100, 120, 121, 150, 160, 170, 171]],
-                               "v double")
-    g = sorted((r.x, r.density) for r in pr.kde_grid(df, "v", 200).collect())
+def test_kde_matches_brute_force_and_integrates(spark):
+    vals = [100, 120, 121, 121, 150, 160, 170, 171, None]
+    df = spark.createDataFrame([(None if v is None else float(v),) for v in vals], "v double")
+    got = sorted((r.point, r.x, r.density) for r in pr.kde_grid(df, "v", 200).collect())
+    xs = [float(v) for v in vals if v is not None]
+    n = len(xs)
+    mean = sum(xs) / n
+    h = math.sqrt(sum((v - mean) ** 2 for v in xs) / (n - 1)) * n ** (-0.2)
+    assert [p for p, _, _ in got] == list(range(200))
+    for p, x, d in got:
+        assert x == pytest.approx(100 + p * 71 / 199)
+        want = sum(math.exp(-((x - v) / h) ** 2 / 2) for v in xs) / (n * h * math.sqrt(2 * math.pi))
+        assert d == pytest.approx(want, rel=1e-9)
+    # A narrow kernel relative to the range keeps nearly all mass on the grid.
+    wide = spark.createDataFrame([(float(v),) for v in range(0, 1000)], "v double")
+    g = sorted((r.x, r.density) for r in pr.kde_grid(wide, "v", 200).collect())
     area = sum((g[i + 1][0] - g[i][0]) * (g[i][1] + g[i + 1][1]) / 2 for i in range(len(g) - 1))
-    assert 0.8 < area <= 1.0 and not math.isnan(area)
+    assert 0.9 < area <= 1.0
