@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from acuity.session import checkpointed
+
 BUCKET_WIDTH = 1_000_000
 _NULL_BUCKET = 1 << 62
 
@@ -51,9 +53,8 @@ def sorted_positions(df: DataFrame, order: Sequence[Column], name: str) -> DataF
     then gets its partition's offset (a running sum over one count per
     partition, broadcast back) plus its index inside the partition.
     """
-    sorted_df = (df.orderBy(*order)
-                 .withColumn("_mid", F.monotonically_increasing_id())
-                 .checkpoint(eager=True))
+    sorted_df = checkpointed(df.orderBy(*order)
+                             .withColumn("_mid", F.monotonically_increasing_id()))
     part = F.shiftright(F.col("_mid"), 33)
     sizes = sorted_df.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
@@ -74,9 +75,8 @@ def running_sums(df: DataFrame, order: Sequence[Column], cols: Sequence[str],
     become offsets on a one-row-per-partition table (broadcast back), and the
     running sum inside a partition is a window over that partition only.
     """
-    sorted_df = (df.orderBy(*order)
-                 .withColumn("_mid", F.monotonically_increasing_id())
-                 .checkpoint(eager=True))
+    sorted_df = checkpointed(df.orderBy(*order)
+                             .withColumn("_mid", F.monotonically_increasing_id()))
     part = F.shiftright(F.col("_mid"), 33)
     keyed = sorted_df.withColumn("_part", part)
     totals = keyed.groupBy("_part").agg(*[F.sum(c).alias(f"_t_{c}") for c in cols])

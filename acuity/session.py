@@ -10,9 +10,10 @@ machine-local folder by itself.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -49,12 +50,22 @@ def build_session(
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder from ``spark.checkpoint.dir``; fails when unset."""
-    root = spark.conf.get(CHECKPOINT_KEY, None)
+    """The shared folder from ``spark.checkpoint.dir``.
+
+    A cluster must configure it. A single-machine (``local``) master has one
+    file system that every task sees, so there a fresh folder is made when
+    the setting is missing; any other master without it is an error.
+    """
+    root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_KEY} is not set; point it at a folder all executors share"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_KEY} is not set; point it at a folder all executors share"
+            )
+        root = tempfile.mkdtemp(prefix="run-")
+        spark.conf.set(CHECKPOINT_KEY, root)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -86,3 +97,9 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return os.path.abspath(path)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Eagerly checkpoint ``df`` into the shared folder, cutting its lineage."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
