@@ -36,6 +36,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if has_at_most(df, max_rows) else df
 
 
+def within(df: DataFrame, grid: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``df`` whose ``keys`` occur in ``grid``, a small table built from a known list.
+
+    The result has at most as many key combinations as ``grid`` has rows, so
+    a per-key aggregate of it is proven small enough to broadcast.
+    """
+    return df.join(F.broadcast(grid), keys, "left_semi")
+
+
 def hot_keys(facts: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Keys with more than ``hot_rows`` fact rows (at most total/hot_rows keys).
 

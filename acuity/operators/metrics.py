@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from acuity.operators.joins import within
 from acuity.operators.profile import levels
 from acuity.operators.ranking import running_sums
 
@@ -33,10 +34,11 @@ def confusion_matrix(df: DataFrame, actual: str, predicted: str,
     """Counts for every (actual, predicted) pair over the label set, zero cells kept."""
     if labels is None:
         labels = sorted(set(levels(df, actual)) | set(levels(df, predicted)))
-    counts = outcome_counts(df, actual, predicted)
     spark = df.sparkSession
     cells = spark.createDataFrame([(a, p) for a in labels for p in labels],
                                   f"{actual} int, {predicted} int")
+    # At most len(labels)**2 count rows remain, so broadcasting them is safe.
+    counts = within(outcome_counts(df, actual, predicted), cells, [actual, predicted])
     return (cells.join(F.broadcast(counts), [actual, predicted], "left")
             .select(F.col(actual).alias("actual"), F.col(predicted).alias("predicted"),
                     F.coalesce("n", F.lit(0)).cast("long").alias("n")))
@@ -106,11 +108,12 @@ def compare_models(df: DataFrame, actual: str, predictions: dict[str, str],
     long = df.select(F.col(actual).alias("actual"), F.inline(F.array(*[
         F.struct(F.lit(m).alias("model"), F.col(c).cast("int").alias("predicted"))
         for m, c in predictions.items()])))
-    counts = long.groupBy("model", "actual", "predicted").agg(F.count(F.lit(1)).alias("n"))
     spark = df.sparkSession
     cells = spark.createDataFrame(
         [(m, a, p) for m in predictions for a in labels for p in labels],
         "model string, actual int, predicted int")
+    counts = within(long.groupBy("model", "actual", "predicted").agg(F.count(F.lit(1)).alias("n")),
+                    cells, ["model", "actual", "predicted"])
     cm = cells.join(F.broadcast(counts), ["model", "actual", "predicted"], "left").fillna(0, ["n"])
     by_actual = cm.groupBy("model", F.col("actual").alias("label")).agg(
         F.sum("n").alias("support"),

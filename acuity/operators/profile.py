@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from acuity.operators.joins import has_at_most
+from acuity.operators.joins import broadcast_if_small, has_at_most
+from acuity.operators.ranking import sorted_positions
 
 # A label or factor with more levels than this is not treated as categorical.
 MAX_LEVELS = 10_000
@@ -79,12 +80,18 @@ def levels(df: DataFrame, col: str, max_levels: int = MAX_LEVELS) -> list:
 def category_levels(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """For each column: level, 0-based level_index in sorted order, n rows.
 
-    The per-column window runs over distinct levels only (counted first).
+    Levels are counted first; the (column, level) rows are then numbered by
+    one range-partitioned sort, and each column's first position (one row
+    per input column) is subtracted, so no column's levels meet in one task.
     """
     counts = (unpivot(df, cols, "int", value="level").dropna(subset=["level"])
               .groupBy("column_name", "level").agg(F.count(F.lit(1)).alias("n")))
-    idx = F.row_number().over(W.partitionBy("column_name").orderBy("level")) - 1
-    return counts.select("column_name", "level", idx.cast("int").alias("level_index"), "n")
+    ranked = sorted_positions(counts, [F.col("column_name"), F.col("level")], "_pos")
+    starts = ranked.groupBy("column_name").agg(F.min("_pos").alias("_start"))
+    # At most len(cols) rows.
+    out = ranked.join(F.broadcast(starts), "column_name")
+    return out.select("column_name", "level",
+                      (F.col("_pos") - F.col("_start")).cast("int").alias("level_index"), "n")
 
 
 def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str,
@@ -221,7 +228,7 @@ def box_bounds(df: DataFrame, by: str, value: str) -> DataFrame:
 def box_stats(df: DataFrame, by: str, value: str) -> DataFrame:
     """Quartiles, whisker ends inside the fences and outlier count per group."""
     bounds = box_bounds(df, by, value)
-    j = df.select(by, value).join(F.broadcast(bounds), by)
+    j = df.select(by, value).join(broadcast_if_small(bounds), by)
     v = F.col(value)
     inside = (v >= F.col("fence_lo")) & (v <= F.col("fence_hi"))
     agg = j.groupBy(by).agg(
@@ -235,7 +242,7 @@ def box_stats(df: DataFrame, by: str, value: str) -> DataFrame:
 def box_outliers(df: DataFrame, by: str, value: str) -> DataFrame:
     """Input rows whose value lies outside their group's 1.5 IQR fences."""
     bounds = box_bounds(df, by, value).select(by, "fence_lo", "fence_hi")
-    j = df.join(F.broadcast(bounds), by)
+    j = df.join(broadcast_if_small(bounds), by)
     v = F.col(value)
     return j.filter((v < F.col("fence_lo")) | (v > F.col("fence_hi"))).select(*df.columns)
 

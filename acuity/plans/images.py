@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from acuity.functions import arrays as ax
 from acuity.operators import splits as sp
+from acuity.operators.joins import within
 from acuity.session import shared_path
 from acuity.sources import files as fl
 from acuity.sources.tables import read_table
@@ -48,10 +49,10 @@ def _readable(spark, data_dir) -> DataFrame:
 
 def image_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readable labelled images per split and label, zero counts kept."""
-    counts = _readable(spark, data_dir).groupBy("split", "label").agg(
-        F.count(F.lit(1)).alias("n"))
     cells = spark.createDataFrame([(s, lab) for s in fl.SPLITS for lab in fl.LABELS],
                                   "split string, label string")
+    counts = within(_readable(spark, data_dir).groupBy("split", "label").agg(
+        F.count(F.lit(1)).alias("n")), cells, ["split", "label"])
     return (cells.join(F.broadcast(counts), ["split", "label"], "left")
             .select("split", "label", F.coalesce("n", F.lit(0)).cast("long").alias("n")))
 
