@@ -17,7 +17,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from acuity.operators.joins import broadcast_if_small, has_at_most
-from acuity.operators.ranking import sorted_positions
+from acuity.operators.ranking import running_sums, sorted_positions
 
 # A label or factor with more levels than this is not treated as categorical.
 MAX_LEVELS = 10_000
@@ -98,29 +98,39 @@ def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str,
                     probs: Sequence[float]) -> DataFrame:
     """Quantiles by linear interpolation between order statistics (position p*(n-1)).
 
-    Values are first reduced to (value, count) per group, so the running
-    count per group runs over distinct values, not rows. Output: groups,
-    n, and one column ``q<i>`` per probability.
+    Values are first reduced to (value, count) per group. A running count
+    over the global (groups, value) order comes from one range-partitioned
+    sort with per-partition offsets, so no group's values are ever gathered
+    in one task; each group's first position (one row per group, size
+    checked before broadcast) turns it into positions inside the group, and
+    the order statistics are picked by a partially aggregated ``groupBy``.
+    Output: groups, n, and one column ``q<i>`` per probability.
     """
+    keys = list(groups) or ["_all"]
+    if not groups:
+        df = df.withColumn("_all", F.lit(0))
     vc = (df.filter(F.col(value).isNotNull())
-          .groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_c")))
-    w = W.partitionBy(*groups).orderBy(value)
-    cum = vc.select(*groups, value, "_c",
-                    F.sum("_c").over(w.rowsBetween(W.unboundedPreceding, W.currentRow))
-                    .alias("_end"),
-                    F.sum("_c").over(W.partitionBy(*groups)).alias("_n"))
-    # Row positions covered by a distinct value: [_end - _c, _end - 1] (0-based).
+          .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c")))
+    order = [F.col(g).asc_nulls_first() for g in keys] + [F.col(value)]
+    cum = running_sums(vc, order, ["_c"], prefix="_cum")
+    starts = cum.groupBy(*keys).agg(F.min(F.col("_cum_c") - F.col("_c")).alias("_first"),
+                                    F.sum("_c").alias("_n"))
+    starts = starts.select(*[F.col(g).alias(f"_g_{g}") for g in keys], "_first", "_n")
+    cond = [F.col(g).eqNullSafe(F.col(f"_g_{g}")) for g in keys]
+    cum = cum.join(broadcast_if_small(starts), cond)
+    # Row positions covered by a distinct value inside its group: [start, end] (0-based).
+    start = F.col("_cum_c") - F.col("_c") - F.col("_first")
+    end = F.col("_cum_c") - F.col("_first") - 1
     aggs = [F.first("_n").alias("n")]
     for i, p in enumerate(probs):
         pos = (F.col("_n") - 1) * F.lit(p)
         lo_pos, hi_pos = F.floor(pos), F.ceil(pos)
-        start = F.col("_end") - F.col("_c")
-        at_lo = (lo_pos >= start) & (lo_pos <= F.col("_end") - 1)
-        at_hi = (hi_pos >= start) & (hi_pos <= F.col("_end") - 1)
+        at_lo = (lo_pos >= start) & (lo_pos <= end)
+        at_hi = (hi_pos >= start) & (hi_pos <= end)
         aggs += [F.max(F.when(at_lo, F.col(value))).alias(f"_lo{i}"),
                  F.max(F.when(at_hi, F.col(value))).alias(f"_hi{i}"),
                  F.max(pos - lo_pos).alias(f"_fr{i}")]
-    q = cum.groupBy(*groups).agg(*aggs)
+    q = cum.groupBy(*keys).agg(*aggs)
     outs = [F.col(g) for g in groups] + [F.col("n")]
     for i in range(len(probs)):
         lo, hi, fr = (F.col(f"_lo{i}").cast("double"), F.col(f"_hi{i}").cast("double"),
@@ -145,7 +155,7 @@ def describe(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def value_counts(df: DataFrame, col: str) -> DataFrame:
     """Distinct non-null values with counts and rank by count desc, value asc."""
-    from acuity.operators.ranking import sorted_positions
+    from acuity.operators.ranking import running_sums, sorted_positions
 
     counts = df.select(F.col(col).alias("value")).dropna().groupBy("value").agg(
         F.count(F.lit(1)).alias("n"))
