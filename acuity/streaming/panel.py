@@ -6,8 +6,10 @@ minima and maxima and written as its own partition ``changes/batch=<id>``
 double anything). Min and max are order-free and idempotent, so late rows
 simply lower or raise a study's values whenever they arrive. Blood-pressure
 pairs need both readings of an instant, which may arrive in different
-batches: each batch also stores its pressure readings and re-pairs every
-instant it touched against all stored readings of that instant.
+batches: each batch also stores its pressure readings, partitioned by the day
+they were measured, and re-pairs every instant it touched against the stored
+readings of those days only, so a batch's cost does not grow with the
+stream's age.
 
 The current panel is one aggregate over the change partitions plus the
 infusion and consciousness parts, which are read as tables.
@@ -45,20 +47,32 @@ class PanelUpdater:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.filter(F.col("parameter_id").isin(*(_SIGNAL_CODES + _BP_CODES)))
-        win = co.windowed(self.dim, rows, "time", self.small)
-        sig = co._candidates(win.filter(F.col("parameter_id").isin(*_SIGNAL_CODES)),
-                             co._signal_candidates(win))
-        bp = win.filter(F.col("parameter_id").isin(*_BP_CODES)).select(
-            "study_id", "window", "time", "parameter_id", "value")
-        bp_path = f"{self.root}/pressure/batch={batch_id}"
-        bp.write.mode("overwrite").parquet(bp_path)
-        history = spark.read.parquet(f"{self.root}/pressure").drop("batch")
-        touched = spark.read.parquet(bp_path).select("study_id", "window", "time").distinct()
-        at_instants = history.join(touched, ["study_id", "window", "time"], "left_semi")
-        pairs = co.pressure_pairs(at_instants)
-        mp = co._candidates(pairs, {"map": F.col("map")})
-        changes = _reduce(sig.unionByName(mp))
-        changes.write.mode("overwrite").parquet(f"{self.root}/changes/batch={batch_id}")
+        win = co.windowed(self.dim, rows, "time", self.small).persist()
+        try:
+            sig = co._candidates(win.filter(F.col("parameter_id").isin(*_SIGNAL_CODES)),
+                                 co._signal_candidates(win))
+            bp = win.filter(F.col("parameter_id").isin(*_BP_CODES)).select(
+                "study_id", "window", "time", "parameter_id", "value",
+                F.to_date("time").alias("day"))
+            # Readings are appended by measurement day. A replayed batch appends the
+            # same readings again, which is harmless: pairs are built from distinct
+            # readings and the panel keeps minima and maxima.
+            bp.write.mode("append").partitionBy("day").parquet(f"{self.root}/pressure")
+            touched = bp.select("study_id", "window", "time", "day").distinct()
+            # The days one batch touches are few (bounded by the calendar span
+            # of its rows), so only those partitions of the history are read.
+            days = [r[0] for r in touched.select("day").distinct().collect()]
+            if days:
+                history = (spark.read.schema(bp.schema).parquet(f"{self.root}/pressure")
+                           .filter(F.col("day").isin(days)))
+                at_instants = history.join(touched, ["study_id", "window", "time", "day"],
+                                           "left_semi")
+                pairs = co.pressure_pairs(at_instants)
+                sig = sig.unionByName(co._candidates(pairs, {"map": F.col("map")}))
+            changes = _reduce(sig)
+            changes.write.mode("overwrite").parquet(f"{self.root}/changes/batch={batch_id}")
+        finally:
+            win.unpersist()
 
 
 def _reduce(cand: DataFrame) -> DataFrame:
