@@ -137,19 +137,28 @@ def _signal_codes(measures: Iterable[str]) -> list[int]:
 
 
 def pressure_pairs(win: DataFrame) -> DataFrame:
-    """Same-instant systolic/diastolic pairs of windowed readings, as MAP in mmHg.
-
-    Each side is first reduced to its distinct values per instant, so re-sent
-    rows do not multiply the pairs; the equi-join is on (study, window, time).
+    """Lowest mean arterial pressure (mmHg) per instant from same-instant pairs.
+
+    A pair is a systolic and a diastolic reading of one study at one instant
+    with 0 < diastolic < systolic; any systolic code pairs with any
+    diastolic code. Readings are grouped per (study, window, time) into the
+    distinct values of each side (re-sent rows collapse; partial
+    aggregation), and since the mean rises with the systolic value, each
+    diastolic value is matched with the lowest systolic value above it.
+    No pair rows are produced.
     """
     keys = ["study_id", "window", "time"]
-    sys_ = (win.filter(F.col("parameter_id").isin(*rules.SYSTOLIC) & F.col("value").isNotNull())
-            .select(*keys, F.col("value").alias("sys")).distinct())
-    dia = (win.filter(F.col("parameter_id").isin(*rules.DIASTOLIC) & (F.col("value") > 0))
-           .select(*keys, F.col("value").alias("dia")).distinct())
-    pairs = sys_.join(dia, keys).filter(F.col("sys") > F.col("dia"))
-    return pairs.select("study_id", "window", "time",
-                        fx.mean_pressure(F.col("sys"), F.col("dia")).alias("map"))
+    code, value = F.col("parameter_id"), F.col("value")
+    is_sys = code.isin(*rules.SYSTOLIC) & value.isNotNull()
+    is_dia = code.isin(*rules.DIASTOLIC) & (value > 0)
+    per = (win.filter(is_sys | is_dia).groupBy(*keys)
+           .agg(F.collect_set(F.when(is_sys, value)).alias("_sys"),
+                F.collect_set(F.when(is_dia, value)).alias("_dia")))
+    lowest = F.aggregate(
+        "_dia", F.lit(None).cast("double"),
+        lambda acc, dia: F.least(acc, fx.mean_pressure(
+            F.array_min(F.filter("_sys", lambda sys_: sys_ > dia)), dia)))
+    return per.select(*keys, lowest.alias("map")).filter(F.col("map").isNotNull())
 
 
 def _infusion_candidates(rng: DataFrame) -> DataFrame:

@@ -208,3 +208,32 @@ def test_windows_in_one_pass_equal_separate_runs(spark, tiny_clinic, scratch):
     assert w24 == {r.study_id: r.plt for r in score.platelets_worst(
         spark, tiny_clinic, 12, 36).collect()}
     assert co.ALL_MEASURES  # the panel covers every measure
+
+
+def test_pressure_pairs_match_all_pairs(spark):
+    # Made-up readings in Pa: several per side at one instant, a zero and a NULL
+    # diastolic, systolic not above diastolic, and a re-sent copy.
+    rows = [
+        ("1", "w", h(1), 50, 16000.0), ("1", "w", h(1), 179, 15000.0),
+        ("1", "w", h(1), 51, 9000.0), ("1", "w", h(1), 180, 15500.0),
+        ("1", "w", h(1), 5310, 0.0), ("1", "w", h(1), 51, None),
+        ("1", "w", h(2), 5309, 12000.0), ("1", "w", h(2), 51, 12000.0),
+        ("1", "w", h(3), 50, 14000.0), ("1", "w", h(3), 50, 14000.0),
+        ("1", "w", h(3), 180, 8000.0), ("1", "w", h(3), 180, 8000.0),
+        ("2", "w", h(1), 179, None), ("2", "w", h(1), 51, 7000.0),
+        ("2", "w", h(4), 7, 7000.0),
+    ]
+    win = spark.createDataFrame(
+        rows, "study_id string, window string, time timestamp_ntz, parameter_id int, value double")
+    got = {(r.study_id, r.time): r.map for r in co.pressure_pairs(win).collect()}
+    want = {}
+    for s_id, _, t, c, v in rows:
+        for s_id2, _, t2, c2, v2 in rows:
+            if (s_id, t) != (s_id2, t2) or c not in rules.SYSTOLIC or c2 not in rules.DIASTOLIC:
+                continue
+            if v is None or v2 is None or not (0 < v2 < v):
+                continue
+            m = (v2 / rules.PA_PER_MMHG * 2 + v / rules.PA_PER_MMHG) / 3
+            want[(s_id, t)] = min(want.get((s_id, t), m), m)
+    assert got == want
+    assert set(want) == {("1", h(1)), ("1", h(3))}
