@@ -6,9 +6,9 @@ minima and maxima and written as its own partition ``changes/batch=<id>``
 double anything). Min and max are order-free and idempotent, so late rows
 simply lower or raise a study's values whenever they arrive. Blood-pressure
 pairs need both readings of an instant, which may arrive in different
-batches: each batch also stores its pressure readings, partitioned by the day
+batches: each batch also stores its pressure readings, partitioned by the month
 they were measured, and re-pairs every instant it touched against the stored
-readings of those days only, so a batch's cost does not grow with the
+readings of those months only, so a batch's cost does not grow with the
 stream's age.
 
 The current panel is one aggregate over the change partitions plus the
@@ -53,19 +53,21 @@ class PanelUpdater:
                                  co._signal_candidates(win))
             bp = win.filter(F.col("parameter_id").isin(*_BP_CODES)).select(
                 "study_id", "window", "time", "parameter_id", "value",
-                F.to_date("time").alias("day"))
-            # Readings are appended by measurement day. A replayed batch appends the
+                F.trunc(F.to_date("time"), "month").alias("month"))
+            # Readings are appended by measurement month. A replayed batch appends the
             # same readings again, which is harmless: pairs are built from distinct
             # readings and the panel keeps minima and maxima.
-            bp.write.mode("append").partitionBy("day").parquet(f"{self.root}/pressure")
-            touched = bp.select("study_id", "window", "time", "day").distinct()
-            # The days one batch touches are few (bounded by the calendar span
+            # Clustered by month first: one file per touched month and batch.
+            bp.repartition("month").write.mode("append").partitionBy("month").parquet(
+                f"{self.root}/pressure")
+            touched = bp.select("study_id", "window", "time", "month").distinct()
+            # The months one batch touches are few (bounded by the calendar span
             # of its rows), so only those partitions of the history are read.
-            days = [r[0] for r in touched.select("day").distinct().collect()]
-            if days:
+            months = [r[0] for r in touched.select("month").distinct().collect()]
+            if months:
                 history = (spark.read.schema(bp.schema).parquet(f"{self.root}/pressure")
-                           .filter(F.col("day").isin(days)))
-                at_instants = history.join(touched, ["study_id", "window", "time", "day"],
+                           .filter(F.col("month").isin(months)))
+                at_instants = history.join(touched, ["study_id", "window", "time", "month"],
                                            "left_semi")
                 pairs = co.pressure_pairs(at_instants)
                 sig = sig.unionByName(co._candidates(pairs, {"map": F.col("map")}))
