@@ -208,13 +208,15 @@ def test_exact_quantiles_match_linear_interpolation(spark):
             + [(None, float(v)) for v in [7, 8]] + [("a", None), ("c", None)])
     df = spark.createDataFrame(rows, "g string, v double")
     probs = [0.0, 0.25, 0.5, 0.75, 1.0]
-    got = {r.g: (r.n, [r[f"q{i}"] for i in range(len(probs))])
-           for r in pr.exact_quantiles(df, ["g"], "v", probs).collect()}
-    assert set(got) == {"a", "b", None}
-    for g in got:
-        vals = [v for k, v in rows if k == g and v is not None]
-        assert got[g][0] == len(vals)
-        assert got[g][1] == pytest.approx(list(np.percentile(vals, [p * 100 for p in probs])))
-    whole = pr.exact_quantiles(df, [], "v", [0.5]).collect()
-    all_vals = [v for _, v in rows if v is not None]
-    assert whole[0].n == len(all_vals) and whole[0].q0 == pytest.approx(np.median(all_vals))
+    # local_max=0 forces the distributed path; the default takes the window path.
+    for local_max in (0, pr.LOCAL_DISTINCT_MAX):
+        got = {r.g: (r.n, [r[f"q{i}"] for i in range(len(probs))])
+               for r in pr.exact_quantiles(df, ["g"], "v", probs, local_max).collect()}
+        assert set(got) == {"a", "b", None}
+        for g in got:
+            vals = [v for k, v in rows if k == g and v is not None]
+            assert got[g][0] == len(vals)
+            assert got[g][1] == pytest.approx(list(np.percentile(vals, [p * 100 for p in probs])))
+        whole = pr.exact_quantiles(df, [], "v", [0.5], local_max).collect()
+        all_vals = [v for _, v in rows if v is not None]
+        assert whole[0].n == len(all_vals) and whole[0].q0 == pytest.approx(np.median(all_vals))
