@@ -56,7 +56,7 @@ PLATELET_BANDS = (
 BILIRUBIN_BANDS = (
     Band(">", 12.0, 4), Band(">=", 6.0, 3), Band(">=", 2.0, 2), Band(">=", 1.2, 1), Band("<", 1.2, 0),
 )
-# As the source scripts score it: a creatinine below 1.2 still scores 1.
+# Default creatinine bands: a value below 1.2 still scores 1, so every measured value scores.
 CREATININE_BANDS = (
     Band(">", 5.0, 4), Band(">=", 3.5, 3), Band(">=", 2.0, 2), Band(">=", 1.2, 1), Band("<", 1.2, 1),
 )
