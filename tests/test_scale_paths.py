@@ -48,3 +48,16 @@ def test_sorted_positions_and_running_sums(spark):
     cum = running_sums(df, [F.col("v").asc()], ["v"])
     got = {r.v: r.cum_v for r in cum.collect()}
     assert got[10.0] == sum(range(11))
+
+
+def test_panel_without_broadcast_equals_broadcast(spark, data_root):
+    from acuity import rules
+    from acuity.operators import cohort as co
+    from acuity.sources.clinical import load_clinical
+
+    t = load_clinical(spark, f"{data_root}/sf0.001", register=False,
+                      names=("cohort", "signals", "range_signals", "gcs"))
+    windows = [rules.WINDOW_0H, rules.WINDOW_48H]
+    small = co.worst_panel(t.cohort, t.signals, t.gcs, t.range_signals, windows, small=True)
+    large = co.worst_panel(t.cohort, t.signals, t.gcs, t.range_signals, windows, small=False)
+    assert rows_of(small.collect()) == rows_of(large.select(*small.columns).collect())
