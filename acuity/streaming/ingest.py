@@ -16,6 +16,18 @@ from pyspark.sql import functions as F
 from acuity.sources.tables import SCHEMAS
 
 SIGNAL_COLUMNS = ("patient_id", "parameter_id", "time", "value", "entered_at")
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB on executor disks instead of JVM memory.
+
+    De-duplication keeps a day of arrival keys, far more than executor memory
+    holds at large volumes. The provider is recorded in a query's checkpoint
+    on its first start, so a restart keeps whichever provider it began with.
+    """
+    spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
 
 
 def signals_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
@@ -46,6 +58,7 @@ def deduplicated(stream: DataFrame, delay: str = "1 day") -> DataFrame:
 def ingest(stream: DataFrame, destination: str, checkpoint: str, available_now: bool = True,
            delay: str = "1 day"):
     """Start the de-duplicating append into ``destination``; returns the streaming query."""
+    use_rocksdb_state(stream.sparkSession)
     writer = (deduplicated(stream, delay).writeStream.format("parquet")
               .option("checkpointLocation", checkpoint).outputMode("append"))
     if available_now:

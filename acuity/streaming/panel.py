@@ -27,7 +27,7 @@ from acuity.functions import clinical as fx
 from acuity.operators import cohort as co
 from acuity.operators.joins import BROADCAST_MAX_ROWS, has_at_most
 from acuity.rules import Window
-from acuity.streaming.ingest import deduplicated
+from acuity.streaming.ingest import deduplicated, use_rocksdb_state
 
 _SIGNAL_CODES = [rules.PLATELETS, rules.BILIRUBIN, rules.CREATININE, rules.O2SAT]
 _BP_CODES = list(rules.SYSTOLIC + rules.DIASTOLIC)
@@ -125,6 +125,7 @@ def run_panel_stream(spark: SparkSession, stream: DataFrame, cohort: DataFrame,
     """Start the panel stream (checkpoint below ``root``); returns the streaming query."""
     write_table_parts(cohort, gcs, range_signals, root, windows)
     updater = PanelUpdater(cohort, root, windows)
+    use_rocksdb_state(spark)
     writer = (deduplicated(stream, dedup_delay).writeStream.foreachBatch(updater)
               .option("checkpointLocation", f"{root.rstrip('/')}/checkpoint"))
     if available_now:
