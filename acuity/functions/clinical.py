@@ -121,10 +121,33 @@ def oxygen_fraction(measured: Column, measured_time: Column,
     )
 
 
+def oxygen_source(measured: Column, measured_time: Column,
+                  estimated: Column, estimated_time: Column) -> Column:
+    """Which arm of :func:`oxygen_fraction` decided the fraction, as a label.
+
+    'measured_zero' (measured 0, no fraction), 'measured' or 'estimated' (only
+    that one exists), 'measured_later' or 'estimated_later' (both exist),
+    'same_time' (both at one instant, no fraction) or 'none'.
+    """
+    return (
+        F.when(measured == 0, F.lit("measured_zero"))
+        .when(measured.isNotNull() & estimated.isNull(), F.lit("measured"))
+        .when(measured.isNull() & estimated.isNotNull(), F.lit("estimated"))
+        .when(measured_time > estimated_time, F.lit("measured_later"))
+        .when(measured_time < estimated_time, F.lit("estimated_later"))
+        .when(measured.isNotNull() & estimated.isNotNull(), F.lit("same_time"))
+        .otherwise(F.lit("none"))
+    )
+
+
+def resp_ratio(o2sat: Column, fraction: Column) -> Column:
+    """Saturation over the oxygen fraction; NULL when either is missing or 0."""
+    return o2sat.cast("decimal(10,0)") / F.when(fraction != 0, fraction)
+
+
 def resp_band(o2sat: Column, fraction: Column) -> Column:
     """Band of saturation / fraction; NULL when either is missing or 0."""
-    ratio = o2sat.cast("decimal(10,0)") / F.when(fraction != 0, fraction)
-    return band(ratio, rules.RESPIRATORY_BANDS)
+    return band(resp_ratio(o2sat, fraction), rules.RESPIRATORY_BANDS)
 
 
 def total_score(parts: Sequence[Column]) -> Column:

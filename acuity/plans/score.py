@@ -328,6 +328,60 @@ def acuity_by_window(spark: SparkSession, data_dir: str,
     return spark.read.parquet(target).select("study_id", "window", *SCORE_COLUMNS)
 
 
+def oxygen_source_choice(spark: SparkSession, data_dir: str, lo: float | None = None,
+                         hi: float = 12) -> DataFrame:
+    """Audit of the respiratory sub-score: which oxygen fraction it used and why.
+
+    Per study: the lowest saturation and its time, both oxygen sources in
+    force at that time (measured fraction and flow estimate, with their
+    times), the source label of :func:`functions.clinical.oxygen_source`, the
+    fraction used, the saturation/fraction ratio and the band.
+    """
+    t = _tables(spark, data_dir, "cohort", "signals")
+    windows = [_window(lo, hi)]
+    small = has_at_most(co.cohort_windows(t.cohort, windows), BROADCAST_MAX_ROWS)
+    panel = co.worst_panel(t.cohort, t.signals, windows=windows, measures=["o2sat"],
+                           small=small)
+    ox = oxygen_table(t, windows, small, panel)
+    j = panel.join(ox, ["study_id", "window"], "left")
+    args = (F.col("fio2"), F.col("fio2_time"), F.col("flow_fio2"), F.col("flow_time"))
+    fraction = fx.oxygen_fraction(*args)
+    return j.select(
+        "study_id", "o2sat", "o2sat_time", "fio2", "fio2_time", "flow_fio2", "flow_time",
+        fx.oxygen_source(*args).alias("source"), fraction.alias("fraction"),
+        fx.resp_ratio(F.col("o2sat"), fraction).cast("double").alias("ratio"),
+        fx.resp_band(F.col("o2sat"), fraction).alias("resp_band"))
+
+
+# Organ rows of the long score: organ name, measure shown, its band column.
+ORGANS = (
+    ("platelets", "plt", "plt_band"),
+    ("bilirubin", "bili", "bili_band"),
+    ("creatinine", "cr", "cr_band"),
+    ("consciousness", "gcs", "gcs_band"),
+    ("cardiovascular", "map", "cv_band"),
+    ("respiratory", "ratio", "resp_band"),
+)
+
+
+def acuity_score_long(spark: SparkSession, data_dir: str,
+                      windows: Sequence[Window] = rules.DEFAULT_WINDOWS) -> DataFrame:
+    """Sub-scores in long form: one row per study, window and organ.
+
+    Columns: study_id, window, organ, value (the worst measure behind the
+    band: count, level, mean pressure or saturation/fraction ratio), band and
+    the window's total score. All windows come from one pass, as in
+    :func:`acuity_by_window`.
+    """
+    t = _tables(spark, data_dir, "cohort", "signals", "range_signals", "gcs")
+    scores = acuity_scores(t, windows).withColumn(
+        "ratio", fx.resp_ratio(F.col("o2sat"), F.col("fraction")))
+    rows = F.array(*[F.struct(F.lit(o).alias("organ"), F.col(v).cast("double").alias("value"),
+                              F.col(b).cast("int").alias("band")) for o, v, b in ORGANS])
+    return scores.select("study_id", "window", "total_score", F.inline(rows)).select(
+        "study_id", "window", "organ", "value", "band", "total_score")
+
+
 # ------------------------------------------------------------ reference SQL
 # Plain SQL statements of the same results over tables registered under their
 # names; tests run them on DuckDB and compare with the Spark jobs. Decimal
