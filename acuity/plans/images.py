@@ -57,6 +57,21 @@ def image_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("split", "label", F.coalesce("n", F.lit(0)).cast("long").alias("n")))
 
 
+def scan_splits(spark: SparkSession, data_dir: str, root: str = "/data/chest_xray"
+                ) -> DataFrame:
+    """Files per split folder, label and status: 'readable' or the reason a file is skipped.
+
+    A file outside the label folders keeps the split folder it lies in (NULL
+    when it is in none) and a NULL label.
+    """
+    p = fl.parse_labeled(_files(spark, data_dir).select("path", "length"), root)
+    top = F.regexp_extract("path", f"^{root.rstrip('/')}/({'|'.join(fl.SPLITS)})/", 1)
+    split = F.coalesce(F.col("split"), F.when(top != "", top))
+    status = F.coalesce(F.col("reason"), F.lit("readable"))
+    return p.groupBy(split.alias("split"), "label", status.alias("status")).agg(
+        F.count(F.lit(1)).alias("n"))
+
+
 def first_last(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smallest and largest path of each label's readable images."""
     return _readable(spark, data_dir).groupBy("label").agg(
@@ -194,6 +209,20 @@ SELECT c.split, c.label, count(r.path) AS n FROM c LEFT JOIN r USING (split, lab
 GROUP BY 1, 2
 """
 
+SCAN_SPLITS_SQL = r"""
+WITH f AS (
+  SELECT *, regexp_extract(path, '^/data/chest_xray/(train|test|val)/(PNEUMONIA|NORMAL)/[^/]+$', 2)
+              AS lab,
+         regexp_extract(path, '^/data/chest_xray/(train|test|val)/', 1) AS top
+  FROM scan_files)
+SELECT CASE WHEN top = '' THEN NULL ELSE top END AS split,
+       CASE WHEN lab = '' THEN NULL ELSE lab END AS label,
+       CASE WHEN lab = '' THEN 'not an image folder'
+            WHEN length <> 576 THEN 'unreadable' ELSE 'readable' END AS status,
+       count(*) AS n
+FROM f GROUP BY ALL
+"""
+
 FIRST_LAST_SQL = f"""
 WITH {_LABELED}
 SELECT label, min(path) AS first_path, max(path) AS last_path FROM r GROUP BY label
