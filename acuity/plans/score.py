@@ -353,6 +353,37 @@ def oxygen_source_choice(spark: SparkSession, data_dir: str, lo: float | None =
         fx.resp_band(F.col("o2sat"), fraction).alias("resp_band"))
 
 
+def signals_quality(spark: SparkSession, data_dir: str, late_hours: float = 6) -> DataFrame:
+    """Data-quality report of the measurement stream, one row per measurement code.
+
+    Columns: parameter_id, n_rows, n_null_value, n_implausible (values the
+    score's plausibility rules drop or void: platelets above the cap, bilirubin
+    or creatinine above the lab cap, diastolic at or below 0, a measured oxygen
+    fraction of 0), n_resent (rows repeating an identical earlier row) and
+    n_late (arrived more than ``late_hours`` after they were measured).
+    Identical rows are counted once per distinct row first, so the copies cost
+    one partially aggregated shuffle.
+    """
+    s = read_table(spark, data_dir, "signals")
+    per_row = s.groupBy("patient_id", "parameter_id", "time", "value", "entered_at").agg(
+        F.count(F.lit(1)).alias("_k"))
+    code, value, k = F.col("parameter_id"), F.col("value"), F.col("_k")
+    implausible = (
+        F.when(code == rules.PLATELETS, fx.to_int(value) > rules.PLATELET_CAP)
+        .when(code.isin(rules.BILIRUBIN, rules.CREATININE), fx.to_dec2(value) > rules.LAB_CAP)
+        .when(code.isin(*rules.DIASTOLIC), value <= 0)
+        .when(code == rules.OXYGEN_FRACTION, value == 0)
+    )
+    late = F.col("entered_at") > F.col("time") + F.make_dt_interval(
+        secs=F.lit(late_hours * 3600).cast("decimal(18,6)"))
+    return per_row.groupBy("parameter_id").agg(
+        F.sum(k).alias("n_rows"),
+        F.sum(F.when(value.isNull(), k).otherwise(0)).alias("n_null_value"),
+        F.sum(F.when(implausible, k).otherwise(0)).alias("n_implausible"),
+        F.sum(k - 1).alias("n_resent"),
+        F.sum(F.when(late, k).otherwise(0)).alias("n_late"))
+
+
 # Organ rows of the long score: organ name, measure shown, its band column.
 ORGANS = (
     ("platelets", "plt", "plt_band"),
@@ -418,6 +449,22 @@ SELECT study_id, CAST(study_id AS INTEGER) AS study_no,
 FROM cohort
 """
 
+SIGNALS_QUALITY_SQL = """
+WITH r AS (SELECT patient_id, parameter_id, time, value, entered_at, count(*) AS k
+           FROM signals GROUP BY ALL)
+SELECT parameter_id, sum(k) AS n_rows,
+       sum(CASE WHEN value IS NULL THEN k ELSE 0 END) AS n_null_value,
+       sum(CASE WHEN (parameter_id = 7457 AND trunc(value) > 5000)
+                  OR (parameter_id IN (5690, 615)
+                      AND CAST(CAST(CAST(value AS VARCHAR) AS DECIMAL(38,10)) AS DECIMAL(18,2))
+                          > 1000)
+                  OR (parameter_id IN (51, 180, 5310) AND value <= 0)
+                  OR (parameter_id = 3835 AND value = 0) THEN k ELSE 0 END) AS n_implausible,
+       sum(k - 1) AS n_resent,
+       sum(CASE WHEN entered_at > time + INTERVAL 6 HOUR THEN k ELSE 0 END) AS n_late
+FROM r GROUP BY parameter_id
+"""
+
 PLAUSIBLE_VALUES_SQL = f"""
 WITH {_W0},
 codes AS (SELECT * FROM (VALUES (7457), (5690), (615)) t(parameter_id)),
