@@ -11,11 +11,15 @@ from pyspark.sql import functions as F
 
 
 def bytes_to_ints(content: Column, n: int) -> Column:
-    """The first ``n`` bytes of a binary column as unsigned integers 0-255."""
-    hexed = F.hex(content)
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(n - 1)),
-        lambda i: F.conv(F.substring(hexed, i * 2 + 1, 2), 16, 10).cast("int"))
+    """The first ``n`` bytes of a binary column as unsigned integers 0-255 (fewer when shorter).
+
+    ISO-8859-1 maps every byte to the character with the same code point, so
+    decoding, splitting into characters and taking each code point reads the
+    bytes in one linear pass.
+    """
+    chars = F.split(F.decode(F.substring(content, 1, n), "ISO-8859-1"), "")
+    # Splitting an empty text gives one empty element; drop it.
+    return F.transform(F.filter(chars, lambda c: c != ""), lambda c: F.ascii(c))
 
 
 def scale(arr: Column, divisor: float = 255.0) -> Column:

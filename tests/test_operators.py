@@ -125,6 +125,13 @@ def test_array_reshape_and_augment(spark):
     assert r.b == [0, 255, 127]
 
 
+def test_bytes_to_ints_every_byte_value(spark):
+    every = bytes(range(256)) * 2 + bytes([10, 13, 0])
+    df = spark.createDataFrame([(every,), (b"",), (b"\x80\x01",)], "c binary")
+    got = [r.p for r in df.select(ax.bytes_to_ints(F.col("c"), 515).alias("p")).collect()]
+    assert got == [list(every), [], [128, 1]]
+
+
 def test_path_rules(spark):
     paths = ["/data/chest_xray/train/NORMAL/a.JPEG", "/data/chest_xray/train/.DS_Store",
              "/data/chest_xray/val/normal/x.jpeg", "/data/chest_xray/test/PNEUMONIA/b"]
