@@ -227,3 +227,13 @@ def test_exact_quantiles_match_linear_interpolation(spark):
         whole = pr.exact_quantiles(df, [], "v", [0.5], local_max).collect()
         all_vals = [v for _, v in rows if v is not None]
         assert whole[0].n == len(all_vals) and whole[0].q0 == pytest.approx(np.median(all_vals))
+
+
+def test_score_counts_paths_agree(spark):
+    rows = [(1, 0.9), (0, 0.9), (1, 0.7), (0, 0.2), (1, None), (0, 0.7), (1, 0.1), (0, 0.1)]
+    df = spark.createDataFrame(rows, "y int, s double")
+    local = me.score_counts(df, "y", "s").collect()
+    spread = me.score_counts(df, "y", "s", local_max=0).collect()
+    assert sorted(map(tuple, local)) == sorted(map(tuple, spread))
+    top = {r.score: (r.tp, r.fp) for r in local}
+    assert top[0.9] == (1, 1) and top[0.1] == (3, 4)
