@@ -153,7 +153,7 @@ def score_counts(df: DataFrame, label: str, score: str,
         cum = per.select("score", "pos", "neg", F.sum("pos").over(down).alias("cum_pos"),
                          F.sum("neg").over(down).alias("cum_neg"))
     else:
-        cum = running_sums(per, [F.col("score").desc()], ["pos", "neg"])
+        cum = running_sums(per, [F.col("score").desc()], ["pos", "neg"], local_max=local_max)
     # Class totals: one summary row, used as literals.
     t = per.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N")).first()
     return cum.select("score", "pos", "neg", F.col("cum_pos").alias("tp"),

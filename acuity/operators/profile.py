@@ -126,7 +126,7 @@ def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str,
                         F.sum("_c").over(W.partitionBy(*keys)).alias("_n"))
     else:
         order = [F.col(g).asc_nulls_first() for g in keys] + [F.col(value)]
-        cum = running_sums(vc, order, ["_c"], prefix="_cum")
+        cum = running_sums(vc, order, ["_c"], prefix="_cum", local_max=local_max)
         starts = cum.groupBy(*keys).agg(
             F.min(F.col("_cum_c") - F.col("_c")).alias("_first"), F.sum("_c").alias("_n"))
         starts = starts.select(*[F.col(g).alias(f"_g_{g}") for g in keys], "_first", "_n")

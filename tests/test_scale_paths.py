@@ -42,12 +42,14 @@ def test_positions_by_integer_buckets(spark):
 def test_sorted_positions_and_running_sums(spark):
     vals = [(i % 7, float(i)) for i in range(200)]
     df = spark.createDataFrame(vals, "g int, v double").repartition(5)
-    pos = sorted_positions(df, [F.col("v").desc()], "pos")
-    assert sorted(r.pos for r in pos.collect()) == list(range(1, 201))
-    assert {r.v: r.pos for r in pos.collect()}[199.0] == 1
-    cum = running_sums(df, [F.col("v").asc()], ["v"])
-    got = {r.v: r.cum_v for r in cum.collect()}
-    assert got[10.0] == sum(range(11))
+    # local_max=0 forces the distributed path; the default takes the window path.
+    for local_max in (0, 1000):
+        pos = sorted_positions(df, [F.col("v").desc()], "pos", local_max=local_max)
+        assert sorted(r.pos for r in pos.collect()) == list(range(1, 201))
+        assert {r.v: r.pos for r in pos.collect()}[199.0] == 1
+        cum = running_sums(df, [F.col("v").asc()], ["v"], local_max=local_max)
+        got = {r.v: r.cum_v for r in cum.collect()}
+        assert got[10.0] == sum(range(11)) and got[199.0] == sum(range(200))
 
 
 def test_panel_without_broadcast_equals_broadcast(spark, data_root):
