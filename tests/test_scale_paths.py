@@ -63,3 +63,8 @@ def test_panel_without_broadcast_equals_broadcast(spark, data_root):
     small = co.worst_panel(t.cohort, t.signals, t.gcs, t.range_signals, windows, small=True)
     large = co.worst_panel(t.cohort, t.signals, t.gcs, t.range_signals, windows, small=False)
     assert rows_of(small.collect()) == rows_of(large.select(*small.columns).collect())
+    probe = small.select("study_id", "window", F.col("o2sat_time").alias("probe_time"))
+    ox_small = co.oxygen_at_probe(t.cohort, t.signals, probe, windows, small=True)
+    ox_large = co.oxygen_at_probe(t.cohort, t.signals, probe, windows, small=False)
+    assert ox_small.count() > 0
+    assert rows_of(ox_small.collect()) == rows_of(ox_large.select(*ox_small.columns).collect())
