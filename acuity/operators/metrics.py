@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from acuity.operators.joins import has_at_most, within
 from acuity.operators.profile import levels
 from acuity.operators.ranking import running_sums
+from acuity.session import checkpointed
 
 
 def apply_threshold(score: Column, t: float) -> Column:
@@ -140,14 +141,17 @@ def score_counts(df: DataFrame, label: str, score: str,
     """Per distinct non-null score: positives and negatives, cumulated from the top score down.
 
     Columns: score, pos, neg, tp, fp (rows with score >= this score), P, N.
-    Rows are first reduced to one row per distinct score. When those are
-    proven to be at most ``local_max``, one ordered window cumulates them;
+    Rows are first reduced to one row per distinct score, written to the
+    shared folder. When those are proven to be at most ``local_max``, one
+    ordered window cumulates them;
     otherwise a range-partitioned sort with per-partition offsets does.
     """
     per = (df.filter(F.col(score).isNotNull())
            .groupBy(F.col(score).cast("double").alias("score"))
            .agg(F.sum((F.col(label) == 1).cast("long")).alias("pos"),
                 F.sum((F.col(label) != 1).cast("long")).alias("neg")))
+    # Written once, so the size check and the chosen path do not aggregate twice.
+    per = checkpointed(per)
     if has_at_most(per, local_max):
         down = W.orderBy(F.col("score").desc()).rowsBetween(W.unboundedPreceding, W.currentRow)
         cum = per.select("score", "pos", "neg", F.sum("pos").over(down).alias("cum_pos"),

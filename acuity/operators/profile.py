@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from acuity.operators.joins import broadcast_if_small, has_at_most
 from acuity.operators.ranking import running_sums, sorted_positions
+from acuity.session import checkpointed
 
 # A label or factor with more levels than this is not treated as categorical.
 MAX_LEVELS = 10_000
@@ -84,8 +85,8 @@ def category_levels(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     one range-partitioned sort, and each column's first position (one row
     per input column) is subtracted, so no column's levels meet in one task.
     """
-    counts = (unpivot(df, cols, "int", value="level").dropna(subset=["level"])
-              .groupBy("column_name", "level").agg(F.count(F.lit(1)).alias("n")))
+    counts = checkpointed(unpivot(df, cols, "int", value="level").dropna(subset=["level"])
+                          .groupBy("column_name", "level").agg(F.count(F.lit(1)).alias("n")))
     ranked = sorted_positions(counts, [F.col("column_name"), F.col("level")], "_pos")
     starts = ranked.groupBy("column_name").agg(F.min("_pos").alias("_start"))
     # At most len(cols) rows.
@@ -102,8 +103,8 @@ def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str,
                     probs: Sequence[float], local_max: int = LOCAL_DISTINCT_MAX) -> DataFrame:
     """Quantiles by linear interpolation between order statistics (position p*(n-1)).
 
-    Values are first reduced to (value, count) per group. When that table is
-    proven to hold at most ``local_max`` rows, running counts come from a
+    Values are first reduced to (value, count) per group and written to the
+    shared folder. When that table is proven to hold at most ``local_max`` rows, running counts come from a
     window per group. Otherwise a running count over the global (groups,
     value) order comes from one range-partitioned sort with per-partition
     offsets, so no group's values are ever gathered in one task, and each
@@ -117,6 +118,8 @@ def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str,
         df = df.withColumn("_all", F.lit(0))
     vc = (df.filter(F.col(value).isNotNull())
           .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c")))
+    # Written once, so the size check and the chosen path do not aggregate twice.
+    vc = checkpointed(vc)
     if has_at_most(vc, local_max):
         w = W.partitionBy(*keys).orderBy(value)
         cum = vc.select(*keys, value, "_c",

@@ -56,7 +56,8 @@ def sorted_positions(df: DataFrame, order: Sequence[Column], name: str,
 
     ``order`` must be total (end with enough tie-breakers). When ``df`` is
     proven to hold at most ``local_max`` rows, one ordered window numbers
-    them. Otherwise the sort is a range-partitioned exchange; the sorted rows
+    them; the check reads at most ``local_max + 1`` rows per partition, so
+    ``df`` should be cheap to read (a table or a checkpoint). Otherwise the sort is a range-partitioned exchange; the sorted rows
     are checkpointed to the shared checkpoint folder so the partition layout
     is fixed, and each row gets its partition's offset (a running sum over one
     count per partition, broadcast back) plus its index inside the partition.
