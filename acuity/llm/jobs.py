@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acuity.llm import (
-    fingerprints, mixing, near_dedup, packing, quality_model, quality_rules, substring_dedup,
+    fingerprints, language_model, mixing, near_dedup, packing, quality_model, quality_rules, substring_dedup,
     token_counts, toxicity,
 )
 from acuity.llm.workers import ship_package
@@ -82,3 +82,8 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply length, repetition and language-likeness rules to every document."""
     return quality_rules.judge_documents(documents(spark, data_dir))
+
+
+def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a model of six sevenths of them."""
+    return language_model.score_texts(documents(spark, data_dir), hold_out(7, 2))

@@ -57,40 +57,32 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
     return sources.select("source", "source_size", target.alias("target"))
 
 
-def mix_sources(
-    docs: DataFrame,
-    weights: Sequence[float] = WEIGHTS,
-    share: float = 1.5,
-    most: float = 2.0,
-    seed: int = 0,
+def _place(seed: int) -> Column:
+    """A document's place on the hash line, fixed by its id and text."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 64 - STEP_BITS * STEPS)
+
+
+def source_thresholds(
+    sized: DataFrame, weights: Sequence[float], share: float, most: float
 ) -> DataFrame:
-    """How many words the mix takes of each document (``doc_id``, ``text``, ``source``).
+    """One row per source of ``sized`` (``source``, ``size``, ``place``): its target and how to meet it.
 
-    Returns ``doc_id``, ``size`` in words, ``source_size``, the source's
-    ``target`` and ``taken``: whole repeats of the document plus, for documents
-    below the source's threshold, one more. The one document at the threshold
-    gives only its first words, so a source misses its target by a rounding
-    error. Equal rows share one place on the hash line and are cut alike. A NULL
-    source is a source of its own; empty texts have size 0 and give nothing.
+    Documents of the source ``of`` are taken ``repeats`` times, those below the
+    place ``edge`` once more, and those on it in the ratio ``last`` to ``held``.
     """
-    place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 64 - STEP_BITS * STEPS)
-    sized = checkpointed(docs.select(
-        "doc_id", "source", word_count(F.col("text")).alias("size"), place.alias("place")))
     totals = checkpointed(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
     small = F.broadcast if has_at_most(totals, BROADCAST_SOURCES) else (lambda df: df)
-
     words = F.round("target").cast("long")
     repeats = F.when(F.col("source_size") > 0, F.expr("cast(round(target) AS long) div source_size")).otherwise(0)
     targets = checkpointed(source_targets(totals, weights, share, most).select(
         F.col("source").alias("of"), "source_size", "target", repeats.cast("long").alias("repeats"),
         (words - repeats * F.col("source_size")).cast("long").alias("rest")))
-    same = F.col("source").eqNullSafe(F.col("of"))
 
     edge = targets.select("of", "rest", F.lit(0).cast("long").alias("edge"))
     for step in range(STEPS):
         left = STEP_BITS * (STEPS - 1 - step)
         inside = F.shiftright("place", left + STEP_BITS) == F.col("edge")
-        buckets = (sized.join(small(edge), same & inside)
+        buckets = (sized.join(small(edge), F.col("source").eqNullSafe(F.col("of")) & inside)
                    .groupBy("of", "rest", F.shiftright("place", left).alias("edge"))
                    .agg(F.sum("size").alias("held")))
         upto = F.sum("held").over(W.partitionBy("of").orderBy("edge"))
@@ -99,10 +91,59 @@ def mix_sources(
                 .select("of", (F.col("rest") - F.col("upto") + F.col("held")).alias("rest"), "edge", "held"))
 
     ends = edge.select(F.col("of").alias("edge_of"), F.col("rest").alias("last"), "edge", "held")
-    plan = targets.join(small(ends), F.col("of").eqNullSafe(F.col("edge_of")), "left")
+    same = F.col("of").eqNullSafe(F.col("edge_of"))
+    return small(checkpointed(targets.join(small(ends), same, "left").drop("edge_of", "rest")))
+
+
+def _taken() -> Column:
     once_more = (F.when(F.col("place") < F.col("edge"), F.col("size"))
                  .when(F.col("place") == F.col("edge"), F.floor(F.col("size") * F.col("last") / F.col("held")))
                  .otherwise(0))
-    return sized.join(small(plan), same).select(
-        "doc_id", "size", "source_size", "target",
-        (F.col("repeats") * F.col("size") + once_more).cast("long").alias("taken"))
+    return (F.col("repeats") * F.col("size") + once_more).cast("long")
+
+
+def mix_sources(
+    docs: DataFrame,
+    weights: Sequence[float] = WEIGHTS,
+    share: float = 1.5,
+    most: float = 2.0,
+    seed: int = 0,
+) -> DataFrame:
+    """How many words the mix takes of each document (``doc_id``, ``text``, ``source``).
+
+    Returns ``doc_id``, ``size`` in words, ``source_size``, the source's
+    ``target`` and ``taken``: whole repeats of the document plus, for documents
+    below the source's threshold, one more. The one document at the threshold
+    gives only its first words, so a source misses its target by a rounding
+    error. Equal rows share one place on the hash line and are cut alike. A NULL
+    source is a source of its own; empty texts have size 0 and give nothing.
+    """
+    sized = checkpointed(docs.select(
+        "doc_id", "source", word_count(F.col("text")).alias("size"), _place(seed).alias("place")))
+    plan = source_thresholds(sized, weights, share, most)
+    return sized.join(plan, F.col("source").eqNullSafe(F.col("of"))).select(
+        "doc_id", "size", "source_size", "target", _taken().alias("taken"))
+
+
+def draw_mix(
+    docs: DataFrame,
+    weights: Sequence[float] = WEIGHTS,
+    share: float = 1.5,
+    most: float = 2.0,
+    seed: int = 0,
+) -> DataFrame:
+    """The mixed documents themselves, with all their columns.
+
+    A document taken twice comes in two rows; one taken in part comes with its
+    first words only. Documents without words are not drawn.
+    """
+    sized = docs.select(F.struct(*docs.columns).alias("document"), F.col("source").alias("source"),
+                        word_count(F.col("text")).alias("size"), _place(seed).alias("place"))
+    plan = source_thresholds(checkpointed(sized.select("source", "size", "place")), weights, share, most)
+    drawn = (sized.join(plan, F.col("source").eqNullSafe(F.col("of")))
+             .select("document", "size", _taken().alias("taken")).filter("taken > 0")
+             .withColumn("before", F.explode(F.expr("sequence(0L, taken - 1, size)"))))
+    words = "regexp_extract_all(document.text, '[^\\\\x20\\\\x09-\\\\x0D]+', 0)"
+    text = F.expr(f"CASE WHEN taken - before >= size THEN document.text "
+                  f"ELSE array_join(slice({words}, 1, int(taken - before)), ' ') END")
+    return drawn.select(*[text.alias(c) if c == "text" else F.col("document")[c].alias(c) for c in docs.columns])

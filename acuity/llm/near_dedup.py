@@ -173,3 +173,10 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
         "doc_id", "n_shingles",
         F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"),
     ).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+
+
+def drop_near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
+    """The documents, with all their columns, without all but one of each near-duplicate group."""
+    grouped = near_duplicates(docs, size, percent)
+    dropped = checkpointed(grouped.filter(~F.col("kept")).select("doc_id").distinct())
+    return docs.join(broadcast_if_small(dropped), "doc_id", "left_anti").select(*docs.columns)

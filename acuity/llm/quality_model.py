@@ -134,3 +134,19 @@ def score_quality(
     return counted.select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), score.alias("score"),
     ).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def keep_good(
+    docs: DataFrame, labels: DataFrame, threshold: float = 0.5, fit_rows: int = FIT_ROWS
+) -> DataFrame:
+    """The documents, with all their columns, whose quality score reaches ``threshold``.
+
+    Learns from the ``labels`` of documents that are still in ``docs``; without
+    labels every document stays.
+    """
+    known = bounded(labels.select("doc_id", "quality").dropna(), fit_rows)
+    sample = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")
+    intercept, weights = fit_rules(checkpointed(text_statistics(sample, ["quality"])), "quality")
+    whole = docs.select(F.struct(*docs.columns).alias("document"), "text")
+    scored = text_statistics(whole, ["document"])
+    return scored.filter(rule_score(intercept, weights) >= threshold).select("document.*")
