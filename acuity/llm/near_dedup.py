@@ -114,16 +114,20 @@ def odd_bits(a: str, b: str) -> Column:
     return sum(words[1:], words[0])
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose full shingle sets are similar enough."""
-    pairs = checkpointed(pairs.distinct())
-    nodes = broadcast_if_small(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct())
-    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(nodes, "node", "left_semi")
+def alike(a: Column, b: Column, apart: Column, percent: int) -> Column:
+    """Whether sets of sizes ``a`` and ``b`` with ``apart`` unshared members are similar enough."""
+    return 100 * (a + b - apart) >= percent * (a + b + apart)
+
+
+def compared(pairs: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """The shingles in which the full sets of each pair ``centre``, ``node`` differ."""
+    nodes = pairs.select("node").union(pairs.select("centre")).distinct()
+    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(
+        broadcast_if_small(checkpointed(nodes)), "node", "left_semi")
     sets = checkpointed(shingle_sets(texts, size))
-    both = (pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-            .withColumn("shared", F.size(F.array_intersect("set_a", "set_b"))))
-    union = F.size("set_a") + F.size("set_b") - F.col("shared")
-    return checkpointed(both.filter(100 * F.col("shared") >= percent * union).select("a", "b").distinct())
+    both = pairs.join(sets.toDF("centre", "a"), "centre").join(sets.toDF("node", "b"), "node")
+    return checkpointed(both.select(
+        "centre", "node", F.concat(F.array_except("a", "b"), F.array_except("b", "a")).alias("apart")))
 
 
 def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
@@ -133,8 +137,10 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
     of their union; the letters A-Z count as a-z. Returns ``doc_id``,
     ``n_shingles``, ``component_id`` (the least id of all documents reachable by
     links) and ``kept``, true for that one document. Equal sets are collapsed
-    first; in each band all documents are compared with one centre, and then
-    only with documents that are not yet in their group. Empty and NULL texts
+    first. All documents that share a band are compared with one of them, the
+    centre, which leaves few outside its group. Those are compared with the
+    others by sketch, and then exactly by the shingles in which both differ
+    from the centre. Empty and NULL texts
     link with nothing. Rows that share an id are one node of the graph. Rows
     without an id are not compared: their ``component_id`` is NULL and they are kept.
     """
@@ -145,27 +151,38 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
         F.min("doc_id").alias("node"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")))
 
     keyed = classes.select("node", F.explode("bands").alias("band"))
-    centres = keyed.groupBy("band").agg(F.min("node").alias("centre"), F.max("node").alias("last"))
-    members = checkpointed(keyed.join(centres.filter("centre < last"), "band").select("band", "node", "centre"))
-    sketches = classes.select("node", "sketch")
-    limit = most_odd_bits(percent)
-
-    star = members.filter("node != centre").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()
-    close = (star.join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b")
-             .filter(odd_bits("sketch_a", "sketch_b") <= limit))
-    links = confirmed(close.select("a", "b"), docs, size, percent)
+    crowds = keyed.groupBy("band").agg(F.count(F.lit(1)).alias("crowd")).filter("crowd > 1")
+    shared = checkpointed(keyed.join(crowds, "band"))
+    # The document that shares bands with most others is the most typical one: it has most links.
+    company = shared.groupBy("node").agg(F.sum("crowd").alias("company"))
+    centres = (shared.join(company, "node").groupBy("band")
+               .agg(F.max(F.struct("company", (-F.col("node")).alias("minus"))).alias("best"))
+               .select("band", (-F.col("best.minus")).alias("centre")))
+    members = checkpointed(shared.select("band", "node").join(centres, "band"))
+
+    sizes = classes.select("node", "n_shingles")
+    star = compared(members.filter("node != centre").select("centre", "node").distinct(), docs, size)
+    links = (star.join(sizes.toDF("centre", "a"), "centre").join(sizes.toDF("node", "b"), "node")
+             .filter(alike(F.col("a"), F.col("b"), F.size("apart"), percent)).select("centre", "node"))
+    links = checkpointed(links)
 
     groups = components(links)
-    placed = members.join(groups, "node", "left").select(
-        "band", "node", F.coalesce("component", "node").alias("part"))
-    split = placed.groupBy("band").agg(F.min("part").alias("least"), F.max("part").alias("most"))
-    open_ = checkpointed(placed.join(split.filter("least < most").select("band"), "band", "left_semi")
-                         .join(sketches, "node"))
-    left, right = (open_.toDF(f"node_{s}", "band", f"part_{s}", f"sketch_{s}") for s in "ab")
-    across = left.join(right, "band").filter(
-        (F.col("part_a") < F.col("part_b")) & (odd_bits("sketch_a", "sketch_b") <= limit))
-    more = across.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
-    groups = components(links.union(confirmed(more, docs, size, percent)))
+    part = F.coalesce("component", "node")
+    placed = checkpointed(members.join(groups, "node", "left").select("band", "node", "centre", part.alias("part")))
+    outside = placed.join(placed.filter("node = centre").select("band", F.col("part").alias("main")), "band")
+    mixed = outside.filter("part != main").select("band").distinct()
+    same = F.coalesce("apart", F.array().cast("array<long>"))
+    open_ = checkpointed(
+        outside.join(mixed, "band", "left_semi").join(star, ["centre", "node"], "left")
+        .join(classes.select("node", "n_shingles", "sketch"), "node")
+        .select("band", "node", "part", "main", "n_shingles", "sketch", same.alias("apart")))
+    left = open_.filter("part != main").drop("main").toDF("band", "a", "part_a", "n_a", "sketch_a", "apart_a")
+    right = open_.drop("main").toDF("band", "b", "part_b", "n_b", "sketch_b", "apart_b")
+    both = F.size("apart_a") + F.size("apart_b") - 2 * F.size(F.array_intersect("apart_a", "apart_b"))
+    near = F.when(odd_bits("sketch_a", "sketch_b") <= most_odd_bits(percent),
+                  alike(F.col("n_a"), F.col("n_b"), both, percent))
+    more = left.join(right, (left["band"] == right["band"]) & (F.col("part_a") != F.col("part_b")) & near)
+    groups = components(links.union(more.select("a", "b")))
 
     of_class = classes.select(*same_set, "node").join(groups, "node", "left").select(
         *same_set, F.coalesce("component", "node").alias("component"))
