@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acuity.llm.tokens import chunk_ids
+from acuity.llm.tokens import text_ids
 from acuity.session import checkpointed
 
 LENGTH = 2048
@@ -71,8 +71,9 @@ def cut_pieces(docs: DataFrame, tokenizer: str, length: int = LENGTH, end_id: in
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                ids = memoryview(chunk_ids(tokenizer, text or "") + end)
+            texts = [text or "" for text in batch["text"].to_pylist()]
+            for doc, found in zip(batch["doc_id"].to_pylist(), text_ids(tokenizer, texts)):
+                ids = memoryview(found + end)
                 total = len(ids) // 4
                 for start in range(0, total, length):
                     part = ids[4 * start : 4 * (start + length)]

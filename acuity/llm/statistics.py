@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -63,12 +63,19 @@ def map_texts(
     docs: DataFrame, columns: Sequence[str], count: Callable[[str | None], tuple], kind: str
 ) -> DataFrame:
     """One row per document: ``columns`` as they are, then what ``count`` returns for its text."""
+    return map_text_lists(docs, columns, lambda texts: map(count, texts), kind)
+
+
+def map_text_lists(
+    docs: DataFrame, columns: Sequence[str], count: Callable[[list], Iterable[tuple]], kind: str
+) -> DataFrame:
+    """As ``map_texts``, for a ``count`` that takes a list of texts and gives a tuple for each."""
     schema = docs.select(*columns).schema
     width = len(columns)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = list(zip(*map(count, batch["text"].to_pylist())))
+            found = list(zip(*count(batch["text"].to_pylist())))
             if found:
                 kept = [batch[i] for i in range(width)]
                 arrays = [*kept, *map(pa.array, found)]

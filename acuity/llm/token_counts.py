@@ -6,10 +6,12 @@ counted once per worker and matched to the pre-tokens of every document.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acuity.llm.statistics import map_texts
+from acuity.llm.statistics import map_text_lists
 from acuity.llm.tokens import count_tokens
 
 
@@ -20,9 +22,9 @@ def count_document_tokens(docs: DataFrame, tokenizer: str, limit: int = 1024) ->
     and have no tokens; special tokens written out in a text count as one;
     every row is counted by itself, also when ids repeat or are NULL.
     """
-    def count(text: str | None) -> tuple[int, int]:
-        text = text or ""
-        return len(text.encode()), count_tokens(tokenizer, text)
+    def count(texts: list[str | None]) -> Iterator[tuple[int, int]]:
+        texts = [text or "" for text in texts]
+        return zip((len(text.encode()) for text in texts), count_tokens(tokenizer, texts))
 
-    counted = map_texts(docs, ["doc_id"], count, "n_bytes long, n_tokens long")
+    counted = map_text_lists(docs, ["doc_id"], count, "n_bytes long, n_tokens long")
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)

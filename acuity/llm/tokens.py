@@ -8,12 +8,14 @@ and put a text's result together from there.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
-MEMORY_ENTRIES = 600_000  # distinct cuts remembered in one worker process
+MEMORY_ENTRIES = 1_200_000  # distinct cuts remembered in one worker process
+TEXTS_AT_ONCE = 64
 
 # A byte-level pre-token never holds a blank or line feed after another character, so a
 # text may be cut before any blank or line feed that follows a non-blank character.
@@ -53,35 +55,45 @@ def encode_each(path: str, texts: list[str]) -> list[np.ndarray]:
     ]
 
 
-def _learn(path: str, known: dict, cuts: list, result) -> None:
-    """Encode the cuts that are not known yet."""
-    new = [c for c in dict.fromkeys(cuts) if c not in known]
+def _known(path: str, kind: str, cuts: list[list], result) -> dict:
+    """The memory of ``kind``, in which every one of the ``cuts`` is known."""
+    known = _memory(path, kind)
+    wanted = set().union(*cuts)
+    new = list(wanted.difference(known))
     if len(known) + len(new) > MEMORY_ENTRIES:
         known.clear()
-        new = list(dict.fromkeys(cuts))
-    texts = [c.decode() if isinstance(c, bytes) else c for c in new]
-    known.update(zip(new, map(result, encode_each(path, texts))))
-
-
-def chunk_ids(path: str, text: str) -> bytes:
-    """Ids of a text as little-endian 32-bit numbers, for a tokenizer that drops white space."""
-    known = _memory(path, "ids")
-    cuts = text.encode().split()
-    try:
-        return b"".join(map(known.__getitem__, cuts))
-    except KeyError:
-        _learn(path, known, cuts, np.ndarray.tobytes)
-        return b"".join(map(known.__getitem__, cuts))
-
-
-def count_tokens(path: str, text: str) -> int:
-    """Number of ids of a text, for a byte-level tokenizer that keeps white space."""
-    if OTHER_BLANKS.search(text):
-        return len(load(path).encode(text, add_special_tokens=False).ids)
-    known = _memory(path, "counts")
-    cuts = CUTS.findall(text)
-    try:
-        return sum(map(known.__getitem__, cuts))
-    except KeyError:
-        _learn(path, known, cuts, len)
-        return sum(map(known.__getitem__, cuts))
+        new = list(wanted)
+    if new:
+        texts = [c.decode() if isinstance(c, bytes) else c for c in new]
+        known.update(zip(new, map(result, encode_each(path, texts))))
+    return known
+
+
+def _word_cuts(text: str) -> list[bytes]:
+    """Words of a text in lower-case ASCII, unless it might spell out a special token."""
+    data = text.encode()
+    return (data if b"<|" in data else data.lower()).split()
+
+
+def text_ids(path: str, texts: list[str]) -> Iterator[bytes]:
+    """Ids of each text as little-endian 32-bit numbers.
+
+    For a tokenizer that drops white space and the difference between upper and lower case.
+    """
+    for at in range(0, len(texts), TEXTS_AT_ONCE):
+        cuts = [_word_cuts(t) for t in texts[at : at + TEXTS_AT_ONCE]]
+        known = _known(path, "ids", cuts, np.ndarray.tobytes)
+        yield from (b"".join(map(known.__getitem__, words)) for words in cuts)
+
+
+def count_tokens(path: str, texts: list[str]) -> Iterator[int]:
+    """Number of ids of each text, for a byte-level tokenizer that keeps white space."""
+    for at in range(0, len(texts), TEXTS_AT_ONCE):
+        part = texts[at : at + TEXTS_AT_ONCE]
+        cuts = [[] if OTHER_BLANKS.search(t) else CUTS.findall(t) for t in part]
+        known = _known(path, "counts", cuts, len)
+        for text, words in zip(part, cuts):
+            if words or not text:
+                yield sum(map(known.__getitem__, words))
+            else:
+                yield len(load(path).encode(text, add_special_tokens=False).ids)
