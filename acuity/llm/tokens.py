@@ -14,12 +14,15 @@ from functools import cache
 import numpy as np
 from tokenizers import Tokenizer
 
-MEMORY_ENTRIES = 1_200_000  # distinct cuts remembered in one worker process
+MEMORY_ENTRIES = 800_000  # distinct cuts remembered in one worker process
 TEXTS_AT_ONCE = 64
+ID_BYTES = 4
 
 # A byte-level pre-token never holds a blank or line feed after another character, so a
 # text may be cut before any blank or line feed that follows a non-blank character.
 CUTS = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
+# A word ends before ASCII marks that follow a letter, but for an apostrophe or a special token.
+ENDS_IN_MARKS = re.compile(r"([^<|]*[A-Za-z])([!-&(-/:-@\[-`{-~]+)")
 OTHER_BLANKS = re.compile(r"[^\S \n]")
 
 
@@ -33,8 +36,8 @@ def _memory(path: str, kind: str) -> dict:
     return {}
 
 
-def encode_each(path: str, texts: list[str]) -> list[np.ndarray]:
-    """Ids of each text, from one call that puts a special token between the texts.
+def encode_each(path: str, texts: list[str]) -> list[bytes]:
+    """Ids of each text as little-endian 32-bit numbers, from one call that puts a special token between the texts.
 
     One long call costs half as much as one call per short text. Texts that
     hold the special token themselves are encoded alone.
@@ -42,20 +45,33 @@ def encode_each(path: str, texts: list[str]) -> list[np.ndarray]:
     tokenizer = load(path)
     special = tokenizer.get_added_tokens_decoder()
     if not special:
-        return [np.array(e.ids, "<u4") for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+        return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
     mark, token = next(iter(special.items()))
     plain = [t for t in texts if token.content not in t]
     ids = np.array(tokenizer.encode(token.content.join(plain), add_special_tokens=False).ids, "<u4")
     at = np.flatnonzero(ids == mark).tolist()
-    parts = (ids[i:j] for i, j in zip([0, *(i + 1 for i in at)], [*at, len(ids)]))
+    data = ids.tobytes()
+    bounds = zip([0, *(i + 1 for i in at)], [*at, len(ids)])
+    parts = (data[ID_BYTES * i : ID_BYTES * j] for i, j in bounds)
     return [
         next(parts) if token.content not in t
-        else np.array(tokenizer.encode(t, add_special_tokens=False).ids, "<u4")
+        else np.array(tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes()
         for t in texts
     ]
 
 
-def _known(path: str, kind: str, cuts: list[list], result) -> dict:
+def _learn(path: str, known: dict, cuts: list) -> None:
+    """Encode new cuts; marks after a letter are tokens of their own, so they are encoded once for all."""
+    ends = ENDS_IN_MARKS if isinstance(cuts[0], str) else re.compile(ENDS_IN_MARKS.pattern.encode())
+    halves = {cut: found.groups() for cut in cuts if (found := ends.fullmatch(cut))}
+    parts = {part for pair in halves.values() for part in pair if part not in known}
+    plain = list(parts.union(cut for cut in cuts if cut not in halves))
+    texts = [c.decode() if isinstance(c, bytes) else c for c in plain]
+    known.update(zip(plain, encode_each(path, texts)))
+    known.update((cut, known[word] + known[marks]) for cut, (word, marks) in halves.items())
+
+
+def _known(path: str, kind: str, cuts: list[list]) -> dict:
     """The memory of ``kind``, in which every one of the ``cuts`` is known."""
     known = _memory(path, kind)
     wanted = set().union(*cuts)
@@ -64,8 +80,7 @@ def _known(path: str, kind: str, cuts: list[list], result) -> dict:
         known.clear()
         new = list(wanted)
     if new:
-        texts = [c.decode() if isinstance(c, bytes) else c for c in new]
-        known.update(zip(new, map(result, encode_each(path, texts))))
+        _learn(path, known, new)
     return known
 
 
@@ -82,7 +97,7 @@ def text_ids(path: str, texts: list[str]) -> Iterator[bytes]:
     """
     for at in range(0, len(texts), TEXTS_AT_ONCE):
         cuts = [_word_cuts(t) for t in texts[at : at + TEXTS_AT_ONCE]]
-        known = _known(path, "ids", cuts, np.ndarray.tobytes)
+        known = _known(path, "ids", cuts)
         yield from (b"".join(map(known.__getitem__, words)) for words in cuts)
 
 
@@ -91,9 +106,9 @@ def count_tokens(path: str, texts: list[str]) -> Iterator[int]:
     for at in range(0, len(texts), TEXTS_AT_ONCE):
         part = texts[at : at + TEXTS_AT_ONCE]
         cuts = [[] if OTHER_BLANKS.search(t) else CUTS.findall(t) for t in part]
-        known = _known(path, "counts", cuts, len)
+        known = _known(path, "counts", cuts)
         for text, words in zip(part, cuts):
             if words or not text:
-                yield sum(map(known.__getitem__, words))
+                yield sum(map(len, map(known.__getitem__, words))) // ID_BYTES
             else:
                 yield len(load(path).encode(text, add_special_tokens=False).ids)

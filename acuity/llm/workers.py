@@ -12,6 +12,9 @@ from pyspark.sql import SparkSession
 
 import acuity
 
+BATCH_KEY = "spark.sql.execution.arrow.maxRecordsPerBatch"
+BATCH_ROWS = 1000  # the default of 10,000 suits short rows, not texts
+
 
 @cache
 def _ship(context: SparkContext) -> None:
@@ -21,5 +24,11 @@ def _ship(context: SparkContext) -> None:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Send the package to the executors once, for clusters where it is not installed."""
+    """Prepare a session's Python workers for whole documents.
+
+    The package is sent to the executors once, for clusters where it is not
+    installed, and workers get at most ``BATCH_ROWS`` texts at a time.
+    """
     _ship(spark.sparkContext)
+    if int(spark.conf.get(BATCH_KEY)) > BATCH_ROWS:
+        spark.conf.set(BATCH_KEY, BATCH_ROWS)
