@@ -11,15 +11,15 @@ MENU_ZIP = "2"
 
 def letters_only(c: Column) -> Column:
     """Non-empty and only letters of any script after removing blank characters."""
-    return F.coalesce(F.regexp_replace(c, r"\s", "").rlike(r"^\p{L}+$"), F.lit(False))
+    return F.coalesce(F.regexp_replace(c, r"\s", "").rlike(r"^\p{L}+\z"), F.lit(False))
 
 
 def two_letters(c: Column) -> Column:
-    return F.coalesce(c.rlike(r"^\p{L}{2}$"), F.lit(False))
+    return F.coalesce(c.rlike(r"^\p{L}{2}\z"), F.lit(False))
 
 
 def five_digits(c: Column) -> Column:
-    return F.coalesce(c.rlike(r"^[0-9]{5}$"), F.lit(False))
+    return F.coalesce(c.rlike(r"^[0-9]{5}\z"), F.lit(False))
 
 
 def yes_no(c: Column) -> Column:

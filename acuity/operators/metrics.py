@@ -188,13 +188,16 @@ def roc_curve(df: DataFrame, label: str, score: str) -> DataFrame:
 
 
 def auc(df: DataFrame, label: str, score: str) -> DataFrame:
-    """Rank-sum area under the ROC curve, ties counted half: n_pos, n_neg, auc."""
+    """Rank-sum area under the ROC curve, ties counted half: n_pos, n_neg, auc.
+
+    ``auc`` is NULL when only one class is present.
+    """
     c = score_counts(df, label, score)
     below = F.col("N") - F.col("fp")  # negatives with a lower score
     return c.groupBy("P", "N").agg(
         F.sum(F.col("pos") * (below + 0.5 * F.col("neg"))).alias("_w")
     ).select(F.col("P").cast("long").alias("n_pos"), F.col("N").cast("long").alias("n_neg"),
-             (F.col("_w") / (F.col("P") * F.col("N"))).alias("auc"))
+             F.try_divide("_w", F.col("P") * F.col("N")).alias("auc"))
 
 
 def pick_threshold(curve: DataFrame, target: float) -> DataFrame:

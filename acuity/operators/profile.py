@@ -199,14 +199,25 @@ def split_by_cardinality(df: DataFrame, max_qualitative: int = 8) -> DataFrame:
                        .otherwise("quantitative").alias("kind"))
 
 
-def corr_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Pearson correlation of every ordered pair, pairwise complete, in one aggregate."""
+def _correlation(a: Column, b: Column, skip_nulls: bool) -> Column:
+    """Pearson correlation over the rows where both are present; NULL when either is constant."""
+    x, y = F.when(b.isNotNull(), a), F.when(a.isNotNull(), b)
+    found = F.try_divide(F.covar_pop(a, b), F.stddev_pop(x) * F.stddev_pop(y))
+    return found if skip_nulls else F.when(F.count_if(a.isNull() | b.isNull()) == 0, found)
+
+
+def corr_matrix(df: DataFrame, cols: Sequence[str], skip_nulls: bool = True) -> DataFrame:
+    """Pearson correlation of every ordered pair in one aggregate.
+
+    Rows with a NULL in the pair are left out; without ``skip_nulls`` they
+    make the pair's correlation NULL.
+    """
     aggs = []
     pairs = []
     for i, a in enumerate(cols):
         for b in cols[i:]:
             name = f"_c{len(pairs)}"
-            aggs.append(F.corr(F.col(a).cast("double"), F.col(b).cast("double")).alias(name))
+            aggs.append(_correlation(F.col(a).cast("double"), F.col(b).cast("double"), skip_nulls).alias(name))
             pairs.append((a, b, name))
     one = df.agg(*aggs)
     cells = []

@@ -51,7 +51,7 @@ def build_disease_table(spark: SparkSession, data_dir: str, path: str | None = N
     """Harmonise both extracts, write a CSV folder with a header, read it back typed."""
     out = harmonise(read_table(spark, data_dir, "heart_survey"),
                     read_table(spark, data_dir, "heart_records"))
-    target = path or shared_path(spark, "tables", "disease_table_csv")
+    target = path or shared_path(spark, "tables", "disease_table_csv", unique=True)
     write_csv_table(out, target)
     return read_csv_table(spark, target, DISEASE_SCHEMA)
 

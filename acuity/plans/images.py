@@ -33,7 +33,7 @@ def scan_labeled_files(spark: SparkSession, data_dir: str, report_path: str | No
                        ) -> DataFrame:
     """Readable labelled files as pixel rows; skipped files are written to a report table."""
     files = _files(spark, data_dir)
-    target = report_path or shared_path(spark, "tables", "scan_skipped")
+    target = report_path or shared_path(spark, "tables", "scan_skipped", unique=True)
     fl.skipped_files(files).write.mode("overwrite").parquet(target)
     return fl.labeled_images(files)
 
@@ -167,7 +167,7 @@ def image_classifier(spark: SparkSession, data_dir: str, seed: int = 42,
         "path", F.col("label_id").cast("double").alias("label"), "part",
         array_to_vector(ax.scale(F.col("pixels"), 255.0)).alias("scaled"))
     # Written once so training iterations re-read features instead of re-decoding bytes.
-    target = work_path or shared_path(spark, "tables", "image_features")
+    target = work_path or shared_path(spark, "tables", "image_features", unique=True)
     data.write.mode("overwrite").parquet(target)
     data = spark.read.parquet(target)
     pipeline = Pipeline(stages=[

@@ -196,7 +196,7 @@ def oxygen_sources(spark: SparkSession, data_dir: str, lo: float | None = None,
              .join(ox, ["study_id", "window"], "left"))
     out = keyed.select(F.col("study_id").try_cast("int").alias("study_id"),
                        "flow_fio2", "fio2", "flow_time", "fio2_time")
-    target = path or shared_path(spark, "tables", "oxygen_sources")
+    target = path or shared_path(spark, "tables", "oxygen_sources", unique=True)
     return materialize(out, target, OXYGEN_SCHEMA)
 
 
@@ -323,7 +323,7 @@ def acuity_by_window(spark: SparkSession, data_dir: str,
     t = _tables(spark, data_dir, "cohort", "signals", "range_signals", "gcs")
     scores = acuity_scores(t, windows)
     out = scores.select("study_id", "window", *SCORE_COLUMNS)
-    target = path or shared_path(spark, "tables", "acuity_by_window")
+    target = path or shared_path(spark, "tables", "acuity_by_window", unique=True)
     out.write.mode("overwrite").partitionBy("window").parquet(target)
     return spark.read.parquet(target).select("study_id", "window", *SCORE_COLUMNS)
 

@@ -22,8 +22,8 @@ def signals_ingest_stream(spark: SparkSession, data_dir: str, root: str | None =
                           ) -> DataFrame:
     """Ingest the measurement stream in arrival order without re-sent copies."""
     base = root or shared_path(spark, "streams", "signals_ingest", unique=True)
-    return ig.ingest_signals(spark, data_dir, f"{base}/table", f"{base}/checkpoint",
-                             file_glob="signals.parquet")
+    return ig.ingest_signals(spark, destination=f"{base}/table", checkpoint=f"{base}/checkpoint",
+                             **ig.table_source(spark, data_dir))
 
 
 def acuity_score_stream(spark: SparkSession, data_dir: str, root: str | None = None
@@ -32,14 +32,14 @@ def acuity_score_stream(spark: SparkSession, data_dir: str, root: str | None = N
     t = load_clinical(spark, data_dir, register=False,
                       names=("cohort", "signals", "range_signals", "gcs"))
     base = root or shared_path(spark, "streams", "acuity_panel", unique=True)
-    stream = ig.signals_stream(spark, data_dir, file_glob="signals.parquet")
+    stream = ig.signals_stream(spark, **ig.table_source(spark, data_dir))
     q = pn.run_panel_stream(spark, stream, t.cohort, t.gcs, t.range_signals, base,
                             [rules.WINDOW_0H])
     q.awaitTermination()
     return pn.current_panel(spark, t.cohort, base, [rules.WINDOW_0H]).drop("window")
 
 
-def signals_profile_approx(spark: SparkSession, data_dir: str, rsd: float = 0.02,
+def signals_profile_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01,
                            accuracy: int = 10_000) -> DataFrame:
     """Per code: exact rows, approximate distinct patients and value quartiles.
 

@@ -19,7 +19,7 @@ def flatten_reports(spark: SparkSession, data_dir: str, quarantine_path: str | N
                     ) -> DataFrame:
     """Usable replies as flat report rows; rejects are written to a quarantine table."""
     parsed = _parsed(spark, data_dir)
-    target = quarantine_path or shared_path(spark, "tables", "weather_quarantine")
+    target = quarantine_path or shared_path(spark, "tables", "weather_quarantine", unique=True)
     rp.rejects(parsed).write.mode("overwrite").parquet(target)
     return rp.flatten(parsed)
 
@@ -49,7 +49,7 @@ def validate_inputs(spark: SparkSession, data_dir: str, rejects_path: str | None
                     ) -> DataFrame:
     """Verdict per location request; invalid ones are also written to a reject table."""
     v = validated_requests(read_table(spark, data_dir, "location_requests"))
-    target = rejects_path or shared_path(spark, "tables", "request_rejects")
+    target = rejects_path or shared_path(spark, "tables", "request_rejects", unique=True)
     v.filter(~F.col("valid")).write.mode("overwrite").parquet(target)
     return v
 

@@ -1,53 +1,47 @@
 """Weather-service replies stored one JSON document per row.
 
-Replies are parsed with ``from_json`` against a declared nested schema (no
-inference pass over the data). Each reply is either a usable report or a
-reject with the first reason that applies: NULL body, malformed JSON, an
-error reply, or a reply missing the fields a report needs.
+Replies are parsed without a schema, so a field that a report does not use can
+have any type. Each reply is either a usable report or a reject with the first
+reason that applies: NULL body, malformed JSON, an error reply, or a reply
+missing the fields a report needs.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 MAIN_FIELDS = ("temp", "feels_like", "temp_min", "temp_max", "humidity", "pressure")
+NUMBER_TYPES = r"^(BIGINT|DOUBLE|FLOAT|DECIMAL)"
 
-REPLY_SCHEMA = T.StructType([
-    T.StructField("name", T.StringType()),
-    T.StructField("cod", T.StringType()),
-    T.StructField("message", T.StringType()),
-    T.StructField("main", T.StructType([T.StructField(f, T.DoubleType()) for f in MAIN_FIELDS])),
-    T.StructField("weather", T.ArrayType(T.StructType([
-        T.StructField("id", T.LongType()),
-        T.StructField("main", T.StringType()),
-        T.StructField("description", T.StringType()),
-    ]))),
-    T.StructField("_corrupt", T.StringType()),
-])
 
-OK_CODES = ("200",)
+def _field(reply: Column, path: str, kind: str) -> Column:
+    return F.try_variant_get(reply, path, kind)
 
 
-def parse_replies(df: DataFrame, body: str = "body") -> DataFrame:
-    """Add ``reply`` (parsed struct) and ``reason`` (NULL for a usable report)."""
-    parsed = F.from_json(F.col(body), REPLY_SCHEMA,
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    out = df.withColumn("reply", parsed)
-    r = F.col("reply")
-    is_object = F.ltrim(F.col(body)).startswith("{")
-    malformed = r.isNull() | r["_corrupt"].isNotNull() | ~is_object
-    error = r["message"].isNotNull() | (r["cod"].isNotNull() & ~r["cod"].isin(*OK_CODES))
-    incomplete = r["main"]["temp"].isNull() | r["name"].isNull()
-    reason = (F.when(F.col(body).isNull(), "null").when(malformed, "malformed")
-              .when(error, "error").when(incomplete, "incomplete"))
-    return out.withColumn("reason", reason)
+def _type(reply: Column, path: str) -> Column:
+    """The JSON type of a field as text; NULL where the field is absent."""
+    return F.schema_of_variant(_field(reply, path, "variant"))
 
 
-def first_description(reply: Column) -> Column:
-    """Description of the first weather element; NULL when the array is empty or absent."""
-    return F.get(reply["weather"], 0)["description"]
+def parse_replies(df: DataFrame, body: str = "body") -> DataFrame:
+    """Add ``reply`` (the fields that jobs use) and ``reason`` (NULL for a usable report)."""
+    # Inside brackets, text after the object's end makes the whole malformed.
+    whole = F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit("]")))
+    out = df.withColumn("reply", whole)
+    v = F.col("reply")
+    is_object = _type(v, "$[0]").startswith("OBJECT") & _type(v, "$[1]").isNull()
+    malformed = ~F.coalesce(is_object, F.lit(False))
+    code = _field(v, "$[0].cod", "string")
+    error = _type(v, "$[0].message").isNotNull() | (_type(v, "$[0].cod").isNotNull() & ~code.eqNullSafe("200"))
+    complete = _type(v, "$[0].main.temp").rlike(NUMBER_TYPES) & (_type(v, "$[0].name") == "STRING")
+    reason = (F.when(F.col(body).isNull(), "null").when(malformed, "malformed")
+              .when(error, "error").when(~F.coalesce(complete, F.lit(False)), "incomplete"))
+    main = [_field(v, f"$[0].main.{f}", "double").alias(f) for f in MAIN_FIELDS]
+    used = F.struct(
+        _field(v, "$[0].name", "string").alias("name"), _field(v, "$[0].message", "string").alias("message"),
+        F.struct(*main).alias("main"), _field(v, "$[0].weather[0].description", "string").alias("description"))
+    return out.withColumns({"reason": reason, "reply": used})
 
 
 def flatten(parsed: DataFrame, keep: tuple[str, ...] = ("report_id", "received_at")) -> DataFrame:
@@ -55,7 +49,7 @@ def flatten(parsed: DataFrame, keep: tuple[str, ...] = ("report_id", "received_a
     r = F.col("reply")
     return parsed.filter(F.col("reason").isNull()).select(
         *keep, r["name"].alias("city"), *[r["main"][f].alias(f) for f in MAIN_FIELDS],
-        first_description(r).alias("description"))
+        r["description"].alias("description"))
 
 
 def rejects(parsed: DataFrame, key: str = "report_id") -> DataFrame:

@@ -1,33 +1,21 @@
 """Streaming ingest of the measurement stream into a de-duplicated table.
 
-Rows arrive in ``entered_at`` order. Exact re-sent copies carry the same
-``entered_at``, so de-duplication keyed on the full row with a watermark on
-``entered_at`` keeps only a bounded window of keys in state. The Parquet
-file sink and the checkpoint folder make the output exactly-once: a stop
-and restart resumes from the last committed micro-batch, with no row lost
-or written twice.
+Exact re-sent copies carry the same ``entered_at``, so the table is kept by
+arrival day and each micro-batch is compared only with the stored days that it
+touches. Files may land in any order and rows may be late by any time; none is
+dropped. A batch writes under its own number: one that runs again after a stop
+replaces what it wrote before, so no row is lost or written twice.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acuity.sources.tables import SCHEMAS
+from acuity.sources.tables import SCHEMAS, table_path
 
 SIGNAL_COLUMNS = ("patient_id", "parameter_id", "time", "value", "entered_at")
-STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB on executor disks instead of JVM memory.
-
-    De-duplication keeps a day of arrival keys, far more than executor memory
-    holds at large volumes. The provider is recorded in a query's checkpoint
-    on its first start, so a restart keeps whichever provider it began with.
-    """
-    spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
 
 
 def signals_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
@@ -44,33 +32,67 @@ def signals_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     return reader.parquet(source)
 
 
-def deduplicated(stream: DataFrame, delay: str = "1 day") -> DataFrame:
-    """Drop exact copies; NULL values compare equal. State older than ``delay`` is evicted.
-
-    Watermarks need a zoned timestamp, so the arrival time is mirrored into
-    one (a function of ``entered_at``, so it does not change the key).
-    """
-    arrived = F.col("entered_at").cast("timestamp")
-    return (stream.withColumn("_arrived", arrived).withWatermark("_arrived", delay)
-            .dropDuplicates([*SIGNAL_COLUMNS, "_arrived"]).drop("_arrived"))
-
-
-def ingest(stream: DataFrame, destination: str, checkpoint: str, available_now: bool = True,
-           delay: str = "1 day"):
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, in any file system that Spark reads."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.getFileStatus(place).isDirectory()
+
+
+def table_source(spark: SparkSession, data_dir: str, name: str = "signals") -> dict[str, str]:
+    """Where to stream a stored table from: its folder of part files, or its one file."""
+    path = table_path(data_dir, name)
+    return {"source": path} if is_folder(spark, path) else {
+        "source": data_dir, "file_glob": f"{name}.parquet"}
+
+
+def stored_signals(spark: SparkSession, destination: str) -> DataFrame | None:
+    """The table with its ``day`` and ``batch``, or None before the first batch."""
+    try:
+        return spark.read.parquet(destination)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def append_new(destination: str):
+    """A batch writer that adds the rows of a micro-batch which are not stored yet."""
+
+    def write(batch: DataFrame, number: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.dropDuplicates([*SIGNAL_COLUMNS]).withColumn(
+            "day", F.date_format("entered_at", "yyyyMMdd").cast("int")).persist()
+        try:
+            stored = stored_signals(spark, destination)
+            if stored is not None:
+                # One number per arrival day in the batch.
+                days = [r[0] for r in rows.select("day").distinct().collect()]
+                earlier = stored.filter(F.col("day").isin(days) & (F.col("batch") < number)).alias("old")
+                same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in (*SIGNAL_COLUMNS, "day")]
+                rows_new = rows.alias("new").join(earlier, same, "left_anti")
+            else:
+                rows_new = rows
+            (rows_new.withColumn("batch", F.lit(number)).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(destination))
+        finally:
+            rows.unpersist()
+
+    return write
+
+
+def ingest(stream: DataFrame, destination: str, checkpoint: str, available_now: bool = True):
     """Start the de-duplicating append into ``destination``; returns the streaming query."""
-    use_rocksdb_state(stream.sparkSession)
-    writer = (deduplicated(stream, delay).writeStream.format("parquet")
-              .option("checkpointLocation", checkpoint).outputMode("append"))
+    writer = stream.writeStream.foreachBatch(append_new(destination)).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start(destination)
+    return writer.start()
 
 
 def ingest_signals(spark: SparkSession, source: str, destination: str, checkpoint: str,
-                   max_files_per_trigger: int | None = None, delay: str = "1 day",
-                   file_glob: str | None = None) -> DataFrame:
+                   max_files_per_trigger: int | None = None, file_glob: str | None = None) -> DataFrame:
     """Consume everything available from ``source``, then return the destination table."""
     stream = signals_stream(spark, source, max_files_per_trigger, file_glob)
-    q = ingest(stream, destination, checkpoint, True, delay)
-    q.awaitTermination()
-    return spark.read.schema(SCHEMAS["signals"]).parquet(destination)
+    ingest(stream, destination, checkpoint).awaitTermination()
+    stored = stored_signals(spark, destination)
+    return spark.createDataFrame([], SCHEMAS["signals"]) if stored is None else stored.select(*SIGNAL_COLUMNS)

@@ -27,9 +27,9 @@ from acuity.functions import clinical as fx
 from acuity.operators import cohort as co
 from acuity.operators.joins import BROADCAST_MAX_ROWS, has_at_most
 from acuity.rules import Window
-from acuity.streaming.ingest import deduplicated, use_rocksdb_state
 
 _SIGNAL_CODES = [rules.PLATELETS, rules.BILIRUBIN, rules.CREATININE, rules.O2SAT]
+MONTH_PARTS = 16  # files per month and batch at most
 _BP_CODES = list(rules.SYSTOLIC + rules.DIASTOLIC)
 
 
@@ -57,8 +57,9 @@ class PanelUpdater:
             # Readings are appended by measurement month. A replayed batch appends the
             # same readings again, which is harmless: pairs are built from distinct
             # readings and the panel keeps minima and maxima.
-            # Clustered by month first: one file per touched month and batch.
-            bp.repartition("month").write.mode("append").partitionBy("month").parquet(
+            # Clustered by month and a few parts of it, as a live batch lies in one month.
+            spread = F.pmod(F.xxhash64("study_id", "time"), F.lit(MONTH_PARTS))
+            bp.repartition("month", spread).write.mode("append").partitionBy("month").parquet(
                 f"{self.root}/pressure")
             touched = bp.select("study_id", "window", "time", "month").distinct()
             # The months one batch touches are few (bounded by the calendar span
@@ -120,13 +121,15 @@ def current_panel(spark: SparkSession, cohort: DataFrame, root: str,
 
 def run_panel_stream(spark: SparkSession, stream: DataFrame, cohort: DataFrame, gcs: DataFrame,
                      range_signals: DataFrame, root: str,
-                     windows: Sequence[Window] = (rules.WINDOW_0H,), available_now: bool = True,
-                     dedup_delay: str = "1 day"):
-    """Start the panel stream (checkpoint below ``root``); returns the streaming query."""
+                     windows: Sequence[Window] = (rules.WINDOW_0H,), available_now: bool = True):
+    """Start the panel stream (checkpoint below ``root``); returns the streaming query.
+
+    Re-sent copies need no removal: the panel keeps minima and maxima only, so
+    rows count however late they arrive.
+    """
     write_table_parts(cohort, gcs, range_signals, root, windows)
     updater = PanelUpdater(cohort, root, windows)
-    use_rocksdb_state(spark)
-    writer = (deduplicated(stream, dedup_delay).writeStream.foreachBatch(updater)
+    writer = (stream.writeStream.foreachBatch(updater)
               .option("checkpointLocation", f"{root.rstrip('/')}/checkpoint"))
     if available_now:
         writer = writer.trigger(availableNow=True)

@@ -78,3 +78,23 @@ def test_panel_stream_equals_batch_panel(spark, data_root, scratch):
     # Rows of the second stage changed the panel kept after the first.
     assert seen[0] != seen[1]
     assert got.filter(F.col("map").isNotNull()).count() > 0
+
+
+def test_folder_of_part_files_in_reverse_order_loses_nothing(spark, data_root, scratch):
+    data_dir = f"{data_root}/sf0.001"
+    src = f"{scratch}/signals.parquet"
+    os.makedirs(src)
+    slices = _slices(data_dir)
+    for i in (3, 2, 1, 0):  # the oldest rows land last
+        _land(src, slices, i, i + 1)
+        found = ig.ingest_signals(spark, destination=f"{scratch}/table", checkpoint=f"{scratch}/checkpoint",
+                                  **ig.table_source(spark, scratch))
+    whole = spark.read.parquet(f"{data_dir}/signals.parquet")
+    assert rows_of(found.collect()) == rows_of(whole.distinct().collect())
+
+
+def test_a_repeated_batch_replaces_its_rows(spark, data_root, scratch):
+    rows = spark.read.parquet(f"{data_root}/sf0.001/signals.parquet").limit(200)
+    for number in (0, 1, 1, 0):
+        ig.append_new(f"{scratch}/table")(rows, number)
+    assert ig.stored_signals(spark, f"{scratch}/table").count() == rows.distinct().count()
