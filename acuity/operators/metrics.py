@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from acuity.operators.joins import has_at_most, within
+from acuity.operators.joins import within
 from acuity.operators.profile import levels
 from acuity.operators.ranking import running_sums
 from acuity.session import checkpointed
@@ -132,32 +132,20 @@ def compare_models(df: DataFrame, actual: str, predictions: dict[str, str],
     return out
 
 
-# Up to this many distinct scores, the running counts take one ordered window.
-LOCAL_SCORES_MAX = 1_000_000
-
-
-def score_counts(df: DataFrame, label: str, score: str,
-                 local_max: int = LOCAL_SCORES_MAX) -> DataFrame:
+def score_counts(df: DataFrame, label: str, score: str) -> DataFrame:
     """Per distinct non-null score: positives and negatives, cumulated from the top score down.
 
     Columns: score, pos, neg, tp, fp (rows with score >= this score), P, N.
-    Rows are first reduced to one row per distinct score, written to the
-    shared folder. When those are proven to be at most ``local_max``, one
-    ordered window cumulates them;
-    otherwise a range-partitioned sort with per-partition offsets does.
+    Rows are first reduced to one row per distinct score, which a
+    range-partitioned sort with per-partition offsets cumulates.
     """
     per = (df.filter(F.col(score).isNotNull())
            .groupBy(F.col(score).cast("double").alias("score"))
            .agg(F.sum((F.col(label) == 1).cast("long")).alias("pos"),
                 F.sum((F.col(label) != 1).cast("long")).alias("neg")))
-    # Written once, so the size check and the chosen path do not aggregate twice.
+    # Written once, as the running sums and the totals both read it.
     per = checkpointed(per)
-    if has_at_most(per, local_max):
-        down = W.orderBy(F.col("score").desc()).rowsBetween(W.unboundedPreceding, W.currentRow)
-        cum = per.select("score", "pos", "neg", F.sum("pos").over(down).alias("cum_pos"),
-                         F.sum("neg").over(down).alias("cum_neg"))
-    else:
-        cum = running_sums(per, [F.col("score").desc()], ["pos", "neg"], local_max=local_max)
+    cum = running_sums(per, [F.col("score").desc()], ["pos", "neg"])
     # Class totals: one summary row, used as literals.
     t = per.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N")).first()
     return cum.select("score", "pos", "neg", F.col("cum_pos").alias("tp"),

@@ -95,22 +95,15 @@ def category_levels(df: DataFrame, cols: Sequence[str]) -> DataFrame:
                       (F.col("_pos") - F.col("_start")).cast("int").alias("level_index"), "n")
 
 
-# Up to this many distinct (group, value) rows, one window pass per group is safe.
-LOCAL_DISTINCT_MAX = 1_000_000
-
-
 def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str,
-                    probs: Sequence[float], local_max: int = LOCAL_DISTINCT_MAX) -> DataFrame:
+                    probs: Sequence[float]) -> DataFrame:
     """Quantiles by linear interpolation between order statistics (position p*(n-1)).
 
-    Values are first reduced to (value, count) per group and written to the
-    shared folder. When that table is proven to hold at most ``local_max`` rows, running counts come from a
-    window per group. Otherwise a running count over the global (groups,
-    value) order comes from one range-partitioned sort with per-partition
-    offsets, so no group's values are ever gathered in one task, and each
-    group's first position (one row per group, size checked before
-    broadcast) turns it into positions inside the group. Either way the order
-    statistics are picked by a partially aggregated ``groupBy``.
+    Values are first reduced to (value, count) per group. A running count over
+    the global (groups, value) order comes from one range-partitioned sort with
+    per-partition offsets, so no group's values are ever gathered in one task,
+    and each group's first position (one row per group, size checked before
+    broadcast) turns it into positions inside the group.
     Output: groups, n, and one column ``q<i>`` per probability.
     """
     keys = list(groups) or ["_all"]
@@ -118,23 +111,13 @@ def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str,
         df = df.withColumn("_all", F.lit(0))
     vc = (df.filter(F.col(value).isNotNull())
           .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c")))
-    # Written once, so the size check and the chosen path do not aggregate twice.
-    vc = checkpointed(vc)
-    if has_at_most(vc, local_max):
-        w = W.partitionBy(*keys).orderBy(value)
-        cum = vc.select(*keys, value, "_c",
-                        F.sum("_c").over(w.rowsBetween(W.unboundedPreceding, W.currentRow))
-                        .alias("_cum_c"),
-                        F.lit(0).cast("long").alias("_first"),
-                        F.sum("_c").over(W.partitionBy(*keys)).alias("_n"))
-    else:
-        order = [F.col(g).asc_nulls_first() for g in keys] + [F.col(value)]
-        cum = running_sums(vc, order, ["_c"], prefix="_cum", local_max=local_max)
-        starts = cum.groupBy(*keys).agg(
-            F.min(F.col("_cum_c") - F.col("_c")).alias("_first"), F.sum("_c").alias("_n"))
-        starts = starts.select(*[F.col(g).alias(f"_g_{g}") for g in keys], "_first", "_n")
-        cond = [F.col(g).eqNullSafe(F.col(f"_g_{g}")) for g in keys]
-        cum = cum.join(broadcast_if_small(starts), cond)
+    order = [F.col(g).asc_nulls_first() for g in keys] + [F.col(value)]
+    cum = running_sums(vc, order, ["_c"], prefix="_cum")
+    starts = cum.groupBy(*keys).agg(
+        F.min(F.col("_cum_c") - F.col("_c")).alias("_first"), F.sum("_c").alias("_n"))
+    starts = starts.select(*[F.col(g).alias(f"_g_{g}") for g in keys], "_first", "_n")
+    cond = [F.col(g).eqNullSafe(F.col(f"_g_{g}")) for g in keys]
+    cum = cum.join(broadcast_if_small(starts), cond)
     # Row positions covered by a distinct value inside its group: [start, end] (0-based).
     start = F.col("_cum_c") - F.col("_c") - F.col("_first")
     end = F.col("_cum_c") - F.col("_first") - 1

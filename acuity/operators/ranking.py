@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from acuity.operators.joins import has_at_most
 from acuity.session import checkpointed
 
 BUCKET_WIDTH = 1_000_000
@@ -46,24 +45,15 @@ def global_positions(df: DataFrame, key: Column, tiebreak: Sequence[Column], nam
         "_bucket", "_key", "_local", "_offset")
 
 
-# Up to this many rows, one ordered window (a single task) numbers them.
-LOCAL_ROWS_MAX = 1_000_000
-
-
-def sorted_positions(df: DataFrame, order: Sequence[Column], name: str,
-                     local_max: int = LOCAL_ROWS_MAX) -> DataFrame:
+def sorted_positions(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Add ``name`` = 1-based position of each row in the global ``order``.
 
-    ``order`` must be total (end with enough tie-breakers). When ``df`` is
-    proven to hold at most ``local_max`` rows, one ordered window numbers
-    them; the check reads at most ``local_max + 1`` rows per partition, so
-    ``df`` should be cheap to read (a table or a checkpoint). Otherwise the sort is a range-partitioned exchange; the sorted rows
-    are checkpointed to the shared checkpoint folder so the partition layout
-    is fixed, and each row gets its partition's offset (a running sum over one
-    count per partition, broadcast back) plus its index inside the partition.
+    ``order`` must be total (end with enough tie-breakers). The sort is a
+    range-partitioned exchange; the sorted rows are checkpointed to the shared
+    folder so that their partitions are fixed, and each row gets its partition's
+    offset (a running sum over one count per partition, broadcast back) plus its
+    index inside the partition.
     """
-    if has_at_most(df, local_max):
-        return df.withColumn(name, F.row_number().over(W.orderBy(*order)).cast("long"))
     sorted_df = checkpointed(df.orderBy(*order)
                              .withColumn("_mid", F.monotonically_increasing_id()))
     part = F.shiftright(F.col("_mid"), 33)
@@ -79,19 +69,13 @@ def sorted_positions(df: DataFrame, order: Sequence[Column], name: str,
 
 
 def running_sums(df: DataFrame, order: Sequence[Column], cols: Sequence[str],
-                 prefix: str = "cum_", local_max: int = LOCAL_ROWS_MAX) -> DataFrame:
+                 prefix: str = "cum_") -> DataFrame:
     """Add ``cum_<col>`` = running sum of each column in the global ``order`` (inclusive).
 
-    ``order`` must be total. At most ``local_max`` rows (a bounded count) take
-    one ordered window. Otherwise it is distributed: the sorted rows are
-    checkpointed, each partition's totals become offsets on a
-    one-row-per-partition table (broadcast back), and the running sum inside a
-    partition is a window over that partition only.
+    ``order`` must be total. The sorted rows are checkpointed, each partition's
+    totals become offsets on a one-row-per-partition table (broadcast back), and
+    the running sum inside a partition is a window over that partition only.
     """
-    if has_at_most(df, local_max):
-        upto = W.orderBy(*order).rowsBetween(W.unboundedPreceding, W.currentRow)
-        return df.select(*df.columns, *[F.sum(c).over(upto).alias(f"{prefix}{c}")
-                                        for c in cols])
     sorted_df = checkpointed(df.orderBy(*order)
                              .withColumn("_mid", F.monotonically_increasing_id()))
     part = F.shiftright(F.col("_mid"), 33)

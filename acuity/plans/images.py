@@ -22,7 +22,7 @@ from acuity.session import shared_path
 from acuity.sources import files as fl
 from acuity.sources.tables import read_table
 
-SPLIT_SHARES = {"train": 0.64, "val": 0.16, "test": 0.20}
+SPLIT_SHARES = {"train": 16, "val": 4, "test": 5}  # 64, 16 and 20 percent
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +128,7 @@ def split_three(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame
     """64/16/20 split of every file in a label folder, pooled over the split folders."""
     labelled = fl.parse_labeled(_files(spark, data_dir).select("path", "length")).filter(
         F.col("label").isNotNull()).select("path")
-    return sp.split_by_hash_rank(labelled, "path", SPLIT_SHARES, seed)
+    return sp.split_by_subject(labelled, "path", SPLIT_SHARES, seed)
 
 
 def augment_variants(pixels, side: int = fl.IMAGE_SIDE, shift: int = 2):
@@ -155,8 +155,8 @@ def image_classifier(spark: SparkSession, data_dir: str, seed: int = 42,
     probability of NORMAL, prediction at 0.5.
     """
     imgs = fl.labeled_images(_files(spark, data_dir))
-    assigned = sp.split_by_hash_rank(imgs.select("path"), "path", SPLIT_SHARES, seed,
-                                     name="part")
+    assigned = sp.split_by_subject(imgs.select("path"), "path", SPLIT_SHARES, seed,
+                                   name="part")
     rows = imgs.join(assigned, "path")
     train = rows.filter(F.col("part") == "train")
     if augment:

@@ -22,7 +22,7 @@ from acuity.functions import clinical as fx
 from acuity.operators import cohort as co
 from acuity.operators.joins import BROADCAST_MAX_ROWS, has_at_most
 from acuity.rules import Window
-from acuity.session import shared_path
+from acuity.session import checkpointed, shared_path
 from acuity.sources.clinical import load_clinical
 from acuity.sources.tables import read_table
 
@@ -187,8 +187,8 @@ def oxygen_sources(spark: SparkSession, data_dir: str, lo: float | None = None,
     t = _tables(spark, data_dir, "cohort", "signals")
     windows = [_window(lo, hi)]
     small = has_at_most(co.cohort_windows(t.cohort, windows), BROADCAST_MAX_ROWS)
-    panel = co.worst_panel(t.cohort, t.signals, windows=windows, measures=["o2sat"],
-                           small=small)
+    panel = checkpointed(co.worst_panel(t.cohort, t.signals, windows=windows, measures=["o2sat"],
+                                        small=small))
     ox = oxygen_table(t, windows, small, panel)
     keyed = (panel.filter(F.col("o2sat_time").isNotNull()
                           & F.col("study_id").try_cast("int").isNotNull())
@@ -233,8 +233,9 @@ def acuity_scores(tables, windows: Sequence[Window],
                   creatinine_bands=rules.CREATININE_BANDS) -> DataFrame:
     """Score per study and window: worst panel, oxygen sources, bands, total."""
     small = has_at_most(co.cohort_windows(tables["cohort"], windows), BROADCAST_MAX_ROWS)
-    panel = co.worst_panel(tables["cohort"], tables["signals"], tables["gcs"],
-                           tables["range_signals"], windows=windows, small=small)
+    # Written once: the oxygen lookup and the score both read it.
+    panel = checkpointed(co.worst_panel(tables["cohort"], tables["signals"], tables["gcs"],
+                                        tables["range_signals"], windows=windows, small=small))
     oxygen = oxygen_table(tables, windows, small, panel)
     scored = score_columns(panel, oxygen, creatinine_bands)
     rosc = tables["cohort"].select("study_id", "rosc")
@@ -271,8 +272,8 @@ def resp_band(spark: SparkSession, data_dir: str, lo: float | None = None,
     t = _tables(spark, data_dir, "cohort", "signals")
     windows = [_window(lo, hi)]
     small = has_at_most(co.cohort_windows(t.cohort, windows), BROADCAST_MAX_ROWS)
-    panel = co.worst_panel(t.cohort, t.signals, windows=windows, measures=["o2sat"],
-                           small=small)
+    panel = checkpointed(co.worst_panel(t.cohort, t.signals, windows=windows, measures=["o2sat"],
+                                        small=small))
     ox = oxygen_table(t, windows, small, panel)
     j = panel.join(ox, ["study_id", "window"], "left")
     fraction = fx.oxygen_fraction(F.col("fio2"), F.col("fio2_time"),
@@ -340,8 +341,8 @@ def oxygen_source_choice(spark: SparkSession, data_dir: str, lo: float | None =
     t = _tables(spark, data_dir, "cohort", "signals")
     windows = [_window(lo, hi)]
     small = has_at_most(co.cohort_windows(t.cohort, windows), BROADCAST_MAX_ROWS)
-    panel = co.worst_panel(t.cohort, t.signals, windows=windows, measures=["o2sat"],
-                           small=small)
+    panel = checkpointed(co.worst_panel(t.cohort, t.signals, windows=windows, measures=["o2sat"],
+                                        small=small))
     ox = oxygen_table(t, windows, small, panel)
     j = panel.join(ox, ["study_id", "window"], "left")
     args = (F.col("fio2"), F.col("fio2_time"), F.col("flow_fio2"), F.col("flow_time"))

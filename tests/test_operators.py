@@ -215,25 +215,31 @@ def test_exact_quantiles_match_linear_interpolation(spark):
             + [(None, float(v)) for v in [7, 8]] + [("a", None), ("c", None)])
     df = spark.createDataFrame(rows, "g string, v double")
     probs = [0.0, 0.25, 0.5, 0.75, 1.0]
-    # local_max=0 forces the distributed path; the default takes the window path.
-    for local_max in (0, pr.LOCAL_DISTINCT_MAX):
-        got = {r.g: (r.n, [r[f"q{i}"] for i in range(len(probs))])
-               for r in pr.exact_quantiles(df, ["g"], "v", probs, local_max).collect()}
-        assert set(got) == {"a", "b", None}
-        for g in got:
-            vals = [v for k, v in rows if k == g and v is not None]
-            assert got[g][0] == len(vals)
-            assert got[g][1] == pytest.approx(list(np.percentile(vals, [p * 100 for p in probs])))
-        whole = pr.exact_quantiles(df, [], "v", [0.5], local_max).collect()
-        all_vals = [v for _, v in rows if v is not None]
-        assert whole[0].n == len(all_vals) and whole[0].q0 == pytest.approx(np.median(all_vals))
-
-
-def test_score_counts_paths_agree(spark):
+    got = {r.g: (r.n, [r[f"q{i}"] for i in range(len(probs))])
+           for r in pr.exact_quantiles(df, ["g"], "v", probs).collect()}
+    assert set(got) == {"a", "b", None}
+    for g in got:
+        vals = [v for k, v in rows if k == g and v is not None]
+        assert got[g][0] == len(vals)
+        assert got[g][1] == pytest.approx(list(np.percentile(vals, [p * 100 for p in probs])))
+    whole = pr.exact_quantiles(df, [], "v", [0.5]).collect()
+    all_vals = [v for _, v in rows if v is not None]
+    assert whole[0].n == len(all_vals) and whole[0].q0 == pytest.approx(np.median(all_vals))
+
+
+def test_score_counts_with_ties(spark):
     rows = [(1, 0.9), (0, 0.9), (1, 0.7), (0, 0.2), (1, None), (0, 0.7), (1, 0.1), (0, 0.1)]
     df = spark.createDataFrame(rows, "y int, s double")
-    local = me.score_counts(df, "y", "s").collect()
-    spread = me.score_counts(df, "y", "s", local_max=0).collect()
-    assert sorted(map(tuple, local)) == sorted(map(tuple, spread))
-    top = {r.score: (r.tp, r.fp) for r in local}
+    counts = me.score_counts(df, "y", "s").collect()
+    top = {r.score: (r.tp, r.fp) for r in counts}
     assert top[0.9] == (1, 1) and top[0.1] == (3, 4)
+
+
+def test_split_by_subject_ignores_other_files(spark):
+    paths = [(f"/x/{a}/person{i}_virus_{j}.jpeg",) for i in range(60) for j in range(2) for a in "ab"] + [("/x/none.jpeg",)]
+    df = spark.createDataFrame(paths, "path string")
+    shares = {"train": 16, "val": 4, "test": 5}
+    whole = {r.path: r.split for r in sp.split_by_subject(df, "path", shares).collect()}
+    some = {r.path: r.split for r in sp.split_by_subject(df.filter("path like '%_0.jpeg'"), "path", shares).collect()}
+    assert some.items() <= whole.items() and set(whole.values()) == set(shares)
+    assert all(whole[f"/x/a/person{i}_virus_0.jpeg"] == whole[f"/x/b/person{i}_virus_1.jpeg"] for i in range(60))
