@@ -1,8 +1,8 @@
 """Streaming ingest of the measurement stream into a de-duplicated table.
 
 Exact re-sent copies carry the same ``entered_at``, so the table is kept by
-arrival day and each micro-batch is compared only with the stored days that it
-touches. Files may land in any order and rows may be late by any time; none is
+arrival month and each micro-batch is compared only with the stored rows of the
+span of arrival times that it touches. Files may land in any order and rows may be late by any time; none is
 dropped. A batch writes under its own number: one that runs again after a stop
 replaces what it wrote before, so no row is lost or written twice.
 """
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from acuity.sources.tables import SCHEMAS, table_path
 
 SIGNAL_COLUMNS = ("patient_id", "parameter_id", "time", "value", "entered_at")
+MONTH_PARTS = 4  # files per month and batch at most
 
 
 def signals_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
@@ -47,7 +48,7 @@ def table_source(spark: SparkSession, data_dir: str, name: str = "signals") -> d
 
 
 def stored_signals(spark: SparkSession, destination: str) -> DataFrame | None:
-    """The table with its ``day`` and ``batch``, or None before the first batch."""
+    """The table with its ``month`` and ``batch``, or None before the first batch."""
     try:
         return spark.read.parquet(destination)
     except AnalysisException as error:
@@ -62,19 +63,23 @@ def append_new(destination: str):
     def write(batch: DataFrame, number: int) -> None:
         spark = batch.sparkSession
         rows = batch.dropDuplicates([*SIGNAL_COLUMNS]).withColumn(
-            "day", F.date_format("entered_at", "yyyyMMdd").cast("int")).persist()
+            "month", F.date_format("entered_at", "yyyyMM").cast("int")).persist()
         try:
             stored = stored_signals(spark, destination)
             if stored is not None:
-                # One number per arrival day in the batch.
-                days = [r[0] for r in rows.select("day").distinct().collect()]
-                earlier = stored.filter(F.col("day").isin(days) & (F.col("batch") < number)).alias("old")
-                same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in (*SIGNAL_COLUMNS, "day")]
+                # One number per arrival month in the batch, and its first and last arrival.
+                months = [r[0] for r in rows.select("month").distinct().collect()]
+                first, last = rows.agg(F.min("entered_at"), F.max("entered_at")).first()
+                touched = F.col("month").isin(months) & F.col("entered_at").between(first, last)
+                earlier = stored.filter(touched & (F.col("batch") < number)).alias("old")
+                same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in (*SIGNAL_COLUMNS, "month")]
                 rows_new = rows.alias("new").join(earlier, same, "left_anti")
             else:
                 rows_new = rows
-            (rows_new.withColumn("batch", F.lit(number)).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(destination))
+            # A batch that catches up spans many months, a live one lies in a single month.
+            spread = F.pmod(F.xxhash64("patient_id", "time"), F.lit(MONTH_PARTS))
+            (rows_new.withColumn("batch", F.lit(number)).repartition("month", spread).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("month", "batch").parquet(destination))
         finally:
             rows.unpersist()
 
