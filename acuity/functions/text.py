@@ -26,6 +26,11 @@ def yes_no(c: Column) -> Column:
     return F.coalesce(F.upper(F.trim(c)).isin("Y", "N"), F.lit(False))
 
 
+def place_name(c: Column) -> Column:
+    """A place name for comparing: lower case, without outer blanks."""
+    return F.lower(F.regexp_replace(c, r"^\s+|\s+\z", ""))
+
+
 def request_checks(kind: Column, city: Column, state: Column, zip_: Column, again: Column
                    ) -> dict[str, Column]:
     """Rule name -> passes, in the order reasons are reported."""

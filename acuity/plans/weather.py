@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acuity.functions import text as tx
+from acuity.operators.asof import latest_before
 from acuity.session import shared_path
 from acuity.sources import reports as rp
 from acuity.sources.tables import read_table
@@ -54,6 +55,33 @@ def validate_inputs(spark: SparkSession, data_dir: str, rejects_path: str | None
     return v
 
 
+def answer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each location request's user would have seen: one row per request.
+
+    A valid city request is answered by the latest usable reply for that city
+    received by then. Replies name no zip code, so zip requests find none.
+    """
+    requests = read_table(spark, data_dir, "location_requests")
+    kind = F.col("kind")
+    checks = tx.request_checks(kind, F.col("city"), F.col("state"), F.col("zip"), F.lit("Y"))
+    valid = tx.first_failure(checks).isNull()
+    requests = requests.select("request_id", "submitted_at", valid.alias("valid"), F.when(
+        valid & (kind == tx.MENU_CITY), tx.place_name(F.col("city"))).alias("place"))
+    replies = rp.flatten(_parsed(spark, data_dir)).select(
+        "report_id", "received_at", "city", "temp", "description",
+        tx.place_name(F.col("city")).alias("place"))
+    by_city = latest_before(requests.filter("place IS NOT NULL"), replies, "place",
+                            "submitted_at", "received_at", ["report_id"], "reply")
+    answered = by_city.unionByName(requests.filter("place IS NULL"), allowMissingColumns=True)
+    reply = F.col("reply")
+    status = (F.when(~F.col("valid"), "invalid").when(reply.isNull(), "no report")
+              .otherwise("answered"))
+    return answered.select(
+        "request_id", status.alias("status"), reply["report_id"].alias("report_id"),
+        reply["city"].alias("city"), rp.kelvin_to_fahrenheit(reply["temp"]).alias("temp_f"),
+        reply["description"].alias("description"))
+
+
 # ------------------------------------------------------------ reference SQL
 
 _PARSED = r"""
@@ -121,3 +149,19 @@ SELECT request_id, reason IS NULL AS valid, reason,
             WHEN kind = '2' THEN zip || ',US' END AS location
 FROM r
 """
+
+ANSWER_REQUESTS_SQL = rf"""
+WITH {_FLAT},
+r AS (SELECT *, coalesce(CASE kind
+        WHEN '1' THEN regexp_matches(regexp_replace(city, '\s', '', 'g'), '^\p{{L}}+$')
+                      AND regexp_matches(state, '^\p{{L}}{{2}}$')
+        WHEN '2' THEN regexp_matches(zip, '^[0-9]{{5}}$') END, false) AS valid
+      FROM location_requests),
+a AS (SELECT r.request_id, max((g.received_at, g.report_id)) AS latest
+      FROM r JOIN g ON r.valid AND r.kind = '1' AND g.received_at <= r.submitted_at
+           AND lower(trim(g.city)) = lower(trim(r.city)) GROUP BY 1)
+SELECT r.request_id, CASE WHEN NOT valid THEN 'invalid' WHEN g.report_id IS NULL THEN 'no report'
+                          ELSE 'answered' END AS status,
+       g.report_id, g.city, (g.temp - 273.15) * 9 / 5 + 32 AS temp_f, g.description
+FROM r LEFT JOIN a USING (request_id) LEFT JOIN g ON (g.received_at, g.report_id) = a.latest
+"""
