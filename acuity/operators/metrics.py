@@ -70,13 +70,13 @@ def classification_report(df: DataFrame, actual: str, predicted: str,
     classes = pc.select(F.col("label").cast("string").alias("row_name"), "precision", "recall",
                         "f1", F.col("support").cast("long").alias("support"))
     total = F.sum("support")
-    acc = F.sum("tp") / total
+    acc = F.try_divide(F.sum("tp"), total)
     summary = pc.agg(
         acc.alias("acc"), total.alias("total"),
         F.avg("precision").alias("mp"), F.avg("recall").alias("mr"), F.avg("f1").alias("mf"),
-        (F.sum(F.col("precision") * F.col("support")) / total).alias("wp"),
-        (F.sum(F.col("recall") * F.col("support")) / total).alias("wr"),
-        (F.sum(F.col("f1") * F.col("support")) / total).alias("wf"))
+        F.try_divide(F.sum(F.col("precision") * F.col("support")), total).alias("wp"),
+        F.try_divide(F.sum(F.col("recall") * F.col("support")), total).alias("wr"),
+        F.try_divide(F.sum(F.col("f1") * F.col("support")), total).alias("wf"))
     rows = summary.select(F.inline(F.array(
         F.struct(F.lit("accuracy").alias("row_name"), F.col("acc").alias("precision"),
                  F.col("acc").alias("recall"), F.col("acc").alias("f1"),

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acuity.functions import arrays as ax
+from acuity.operators import metrics as me
 from acuity.operators import splits as sp
 from acuity.operators.joins import within
 from acuity.session import shared_path
@@ -144,26 +145,24 @@ def augment_variants(pixels, side: int = fl.IMAGE_SIDE, shift: int = 2):
     )
 
 
-def image_classifier(spark: SparkSession, data_dir: str, seed: int = 42,
-                     hidden: int = 8, max_iter: int = 200, augment: bool = True,
-                     work_path: str | None = None) -> DataFrame:
-    """Train a perceptron on scaled pixels of the train split and score the test split.
+def score_images(spark: SparkSession, data_dir: str, seed: int = 42, hidden: int = 8,
+                 max_iter: int = 200, augment: bool = True, work_path: str | None = None
+                 ) -> DataFrame:
+    """Train a perceptron on the pixels of the train split and score the other two.
 
     Training images are augmented with mirrored and shifted copies; each
-    pixel is standardised with statistics of the training rows. Output
-    per test image: path, label_id (PNEUMONIA 0, NORMAL 1), score =
-    probability of NORMAL, prediction at 0.5.
+    pixel is standardised with statistics of the training rows. Columns:
+    path, part ('val' or 'test'), label_id (PNEUMONIA 0, NORMAL 1), score =
+    probability of NORMAL.
     """
     imgs = fl.labeled_images(_files(spark, data_dir))
-    assigned = sp.split_by_subject(imgs.select("path"), "path", SPLIT_SHARES, seed,
-                                   name="part")
-    rows = imgs.join(assigned, "path")
+    rows = sp.split_by_subject(imgs, "path", SPLIT_SHARES, seed, name="part")
     train = rows.filter(F.col("part") == "train")
     if augment:
         train = train.select("path", "label_id", "part",
                              F.inline(augment_variants(F.col("pixels")))).drop("variant")
-    test = rows.filter(F.col("part") == "test").select("path", "label_id", "part", "pixels")
-    data = train.select("path", "label_id", "part", "pixels").unionByName(test).select(
+    others = rows.filter(F.col("part") != "train").select("path", "label_id", "part", "pixels")
+    data = train.select("path", "label_id", "part", "pixels").unionByName(others).select(
         "path", F.col("label_id").cast("double").alias("label"), "part",
         array_to_vector(ax.scale(F.col("pixels"), 255.0)).alias("scaled"))
     # Written once so training iterations re-read features instead of re-decoding bytes.
@@ -176,10 +175,64 @@ def image_classifier(spark: SparkSession, data_dir: str, seed: int = 42,
                                        seed=seed, blockSize=128),
     ])
     model = pipeline.fit(data.filter(F.col("part") == "train"))
-    scored = model.transform(data.filter(F.col("part") == "test"))
-    score = vector_to_array(F.col("probability"))[1]
-    return scored.select("path", F.col("label").cast("int").alias("label_id"),
-                         score.alias("score"), (score >= 0.5).cast("int").alias("prediction"))
+    scored = model.transform(data.filter(F.col("part") != "train"))
+    return scored.select("path", "part", F.col("label").cast("int").alias("label_id"),
+                         vector_to_array(F.col("probability"))[1].alias("score"))
+
+
+def image_classifier(spark: SparkSession, data_dir: str, seed: int = 42,
+                     work_path: str | None = None) -> DataFrame:
+    """Scores of the test images by the trained classifier, and its prediction at 0.5."""
+    scored = score_images(spark, data_dir, seed, work_path=work_path)
+    return scored.filter(F.col("part") == "test").select(
+        "path", "label_id", "score", me.apply_threshold(F.col("score"), 0.5).alias("prediction"))
+
+
+CLASS_ROWS = {"0": "Pneumonia (Class 0)", "1": "Normal (Class 1)"}
+
+
+def judge_scores(scores: DataFrame, folder: str, precision: float = 0.8) -> DataFrame:
+    """Report on ``test`` scores at the threshold that reaches ``precision`` on ``val`` scores.
+
+    ``scores`` has part, label_id and score. The precision-recall curve of the
+    validation images, the ROC curve and the confusion matrix of the test
+    images are written below ``folder``. Without validation images the
+    threshold is 0.5.
+    """
+    spark = scores.sparkSession
+    val, test = (scores.filter(F.col("part") == part) for part in ("val", "test"))
+    me.pr_curve(val, "label_id", "score").write.parquet(f"{folder}/pr_curve")
+    me.roc_curve(test, "label_id", "score").write.parquet(f"{folder}/roc_curve")
+    choice = me.pick_threshold(spark.read.parquet(f"{folder}/pr_curve"), precision).first()
+    threshold = choice["threshold"] if choice else 0.5
+    judged = test.withColumn("predicted", me.apply_threshold(F.col("score"), threshold))
+    me.confusion_matrix(judged, "label_id", "predicted", [0, 1]).write.parquet(f"{folder}/confusion_matrix")
+    area = me.auc(test, "label_id", "score").first()
+    names = F.create_map(*[F.lit(x) for pair in CLASS_ROWS.items() for x in pair])
+    return me.classification_report(judged, "label_id", "predicted", [0, 1]).withColumns({
+        "row_name": F.coalesce(F.try_element_at(names, F.col("row_name")), F.col("row_name")),
+        "threshold": F.lit(threshold).cast("double"),
+        "auc": F.lit(area["auc"] if area else None).cast("double")})
+
+
+def image_model_report(spark: SparkSession, data_dir: str, seed: int = 42,
+                       report_path: str | None = None) -> DataFrame:
+    """Judge the trained image classifier on its own scores of images it has not seen."""
+    folder = report_path or shared_path(spark, "tables", "image_report", unique=True)
+    score_images(spark, data_dir, seed).write.parquet(f"{folder}/scores")
+    return judge_scores(spark.read.parquet(f"{folder}/scores"), folder)
+
+
+def load_image_folder(spark: SparkSession, root: str, report_path: str | None = None) -> DataFrame:
+    """Labelled pixel rows of the image files below ``root``, with paths as seen from there.
+
+    Files that cannot be used are written to a report table with the reason.
+    Spark does not list files whose names begin with ``.`` or ``_``.
+    """
+    files = fl.read_binary_folder(spark, root)
+    target = report_path or shared_path(spark, "tables", "folder_skipped", unique=True)
+    fl.skipped_files(files).write.mode("overwrite").parquet(target)
+    return fl.labeled_images(files)
 
 
 # ------------------------------------------------------------ reference SQL

@@ -63,7 +63,6 @@ def checkpoint_root(spark: SparkSession) -> str:
                 f"{CHECKPOINT_KEY} is not set; point it at a folder all executors share"
             )
         root = tempfile.mkdtemp(prefix="run-")
-        spark.conf.set(CHECKPOINT_KEY, root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
@@ -74,12 +73,9 @@ def ensure_checkpoint_root(spark: SparkSession, fallback: str) -> str:
 
     Meant for tests and single-machine runs; clusters configure the setting.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None)
-    if not root:
-        spark.conf.set(CHECKPOINT_KEY, fallback)
-        root = fallback
-    spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    if not spark.conf.get(CHECKPOINT_KEY, None):
+        spark.sparkContext.setCheckpointDir(fallback)
+    return checkpoint_root(spark)
 
 
 def shared_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:

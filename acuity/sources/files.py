@@ -8,6 +8,7 @@ below works on such a DataFrame and never lists files on the driver.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,12 +23,16 @@ IMAGE_BYTES = IMAGE_SIDE * IMAGE_SIDE
 
 
 def read_binary_folder(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
-    """Every file below ``root`` as path, modification_time, length, content."""
+    """Every file below ``root``: path from there (``/...``), modification_time, length, content."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(root)
+    full = place.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(place).toString().rstrip("/")
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    return reader.load(root).select(
-        "path", F.col("modificationTime").alias("modification_time"), "length", "content")
+    # Characters that would make a pattern of the root's own name are taken as they are.
+    files = reader.load(re.sub(r"([\[\]{}*?\\])", r"\\\1", root))
+    return files.select(F.substring("path", len(full) + 1, 2**31 - 1).alias("path"),
+                        F.col("modificationTime").alias("modification_time"), "length", "content")
 
 
 def last_part(path: Column) -> Column:
