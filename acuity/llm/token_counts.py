@@ -1,18 +1,93 @@
 """Exact token counts of documents without keeping any token ids.
 
-A document is cut into pre-tokens. The pieces of each distinct pre-token are
-counted once per worker and matched to the pre-tokens of every document.
+Documents are gathered in blocks that hold each one's pre-token frequencies as
+numbers into the block's own list of distinct pre-tokens. Only these lists are
+shuffled: the pieces of every distinct pre-token are counted once for the whole
+corpus, joined back to the lists, and summed over each document's frequencies.
 """
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acuity.llm.statistics import map_text_lists
-from acuity.llm.tokens import count_tokens
+from acuity.llm.tokens import ID_BYTES, encode_each
+from acuity.session import shared_path
+
+BLOCK_CHARS = 16_000_000
+
+# All characters that Unicode calls white space. A byte-level pre-token holds none after
+# another character, so a text may be cut before each run of them.
+WHITE = r"\t-\r \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
+PRE_TOKENS = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
+
+BLOCKS = ("block long, doc_ids array<long>, n_bytes array<long>, distinct binary, places binary, "
+          "frequencies binary, pre_tokens array<string>")
+COUNTS = "doc_id long, n_bytes long, n_tokens long"
+
+
+def frequency_blocks(docs: DataFrame) -> DataFrame:
+    """Documents in blocks: the frequency of each of their distinct pre-tokens."""
+    longs = pa.list_(pa.int64())
+    schema = pa.schema([
+        ("block", pa.int64()), ("doc_ids", longs), ("n_bytes", longs), ("distinct", pa.binary()),
+        ("places", pa.binary()), ("frequencies", pa.binary()), ("pre_tokens", pa.list_(pa.string()))])
+
+    def block(number: int, rows: list, known: dict) -> pa.RecordBatch:
+        ids, sizes, places, frequencies = zip(*rows)
+        distinct = np.array([len(p) for p in places], "<u4").tobytes()
+        row = {"block": number, "doc_ids": ids, "n_bytes": sizes, "distinct": distinct,
+               "places": np.concatenate(places).tobytes(), "frequencies": np.concatenate(frequencies).tobytes(),
+               "pre_tokens": list(known)}
+        return pa.RecordBatch.from_pylist([row], schema)
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, rows, known, size = TaskContext.get().partitionId() << 32, [], {}, 0
+        for batch in batches:
+            for doc, text in zip(*(batch[c].to_pylist() for c in ("doc_id", "text"))):
+                found = Counter(PRE_TOKENS.findall(text or ""))
+                places = np.array([known.setdefault(t, len(known)) for t in found], "<u4")
+                frequencies = np.fromiter(found.values(), "<u4", len(found))
+                rows.append((doc, len((text or "").encode()), places, frequencies))
+                size += len(text or "")
+                if size >= BLOCK_CHARS:
+                    yield block(number, rows, known)
+                    number, rows, known, size = number + 1, [], {}, 0
+        if rows:
+            yield block(number, rows, known)
+
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(gather, BLOCKS)
+
+
+def count_pieces(pre_tokens: DataFrame, tokenizer: str) -> DataFrame:
+    """``pieces`` of each row's ``pre_token``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pieces = [len(ids) // ID_BYTES for ids in encode_each(tokenizer, batch["pre_token"].to_pylist())]
+            yield pa.RecordBatch.from_arrays([batch["pre_token"], pa.array(pieces, pa.int32())], ["pre_token", "pieces"])
+
+    return pre_tokens.select("pre_token").mapInArrow(count, "pre_token string, pieces int")
+
+
+def sum_pieces(blocks: pd.DataFrame, counted: pd.DataFrame) -> pd.DataFrame:
+    """Tokens of each document of one block, from the pieces at each place of its list."""
+    row = blocks.iloc[0]
+    pieces = np.zeros(len(counted), np.int64)
+    pieces[counted["place"]] = counted["pieces"]
+    distinct, places, frequencies = (np.frombuffer(row[c], "<u4") for c in ("distinct", "places", "frequencies"))
+    ends = np.cumsum(distinct, dtype=np.int64)
+    sums = np.append(0, np.cumsum(pieces[places] * frequencies))
+    return pd.DataFrame({"doc_id": pd.array(row["doc_ids"], "Int64"), "n_bytes": row["n_bytes"],
+                         "n_tokens": sums[ends] - sums[ends - distinct]})
 
 
 def count_document_tokens(docs: DataFrame, tokenizer: str, limit: int = 1024) -> DataFrame:
@@ -20,11 +95,14 @@ def count_document_tokens(docs: DataFrame, tokenizer: str, limit: int = 1024) ->
 
     ``tokenizer`` is the file of a byte-level tokenizer. NULL texts are empty
     and have no tokens; special tokens written out in a text count as one;
-    every row is counted by itself, also when ids repeat or are NULL.
+    every row is counted by itself, also when ids repeat or are NULL; an empty
+    table gives an empty result.
     """
-    def count(texts: list[str | None]) -> Iterator[tuple[int, int]]:
-        texts = [text or "" for text in texts]
-        return zip((len(text.encode()) for text in texts), count_tokens(tokenizer, texts))
-
-    counted = map_text_lists(docs, ["doc_id"], count, "n_bytes long, n_tokens long")
-    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+    spark = docs.sparkSession
+    path = shared_path(spark, "token-counts", unique=True)
+    frequency_blocks(docs).write.option("compression", "zstd").parquet(path)
+    lists = spark.read.schema(BLOCKS).parquet(path).select("block", F.posexplode("pre_tokens").alias("place", "pre_token"))
+    counted = lists.join(count_pieces(lists.select("pre_token").distinct(), tokenizer), "pre_token")
+    kept = spark.read.schema(BLOCKS).parquet(path).drop("pre_tokens").groupBy("block")
+    totals = kept.cogroup(counted.select("block", "place", "pieces").groupBy("block")).applyInPandas(sum_pieces, COUNTS)
+    return totals.withColumn("over_limit", F.col("n_tokens") > limit)

@@ -1,8 +1,8 @@
-"""Token ids and token counts of texts, with each distinct pre-token encoded once.
+"""Token ids of texts, with each distinct word encoded once.
 
-Both functions cut a text where the tokenizer always cuts it, keep what they
-learn about each distinct cut in a memory of bounded size per worker process,
-and put a text's result together from there.
+A text is cut where the tokenizer always cuts it. What is learned about each
+distinct cut stays in a memory of bounded size per worker process, from which
+a text's ids are put together.
 """
 
 from __future__ import annotations
@@ -18,12 +18,8 @@ MEMORY_ENTRIES = 800_000  # distinct cuts remembered in one worker process
 TEXTS_AT_ONCE = 64
 ID_BYTES = 4
 
-# A byte-level pre-token never holds a blank or line feed after another character, so a
-# text may be cut before any blank or line feed that follows a non-blank character.
-CUTS = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 # A word ends before ASCII marks that follow a letter, but for an apostrophe or a special token.
-ENDS_IN_MARKS = re.compile(r"([^<|]*[A-Za-z])([!-&(-/:-@\[-`{-~]+)")
-OTHER_BLANKS = re.compile(r"[^\S \n]")
+ENDS_IN_MARKS = re.compile(rb"([^<|]*[A-Za-z])([!-&(-/:-@\[-`{-~]+)")
 
 
 @cache
@@ -32,7 +28,7 @@ def load(path: str) -> Tokenizer:
 
 
 @cache
-def _memory(path: str, kind: str) -> dict:
+def _memory(path: str) -> dict:
     return {}
 
 
@@ -60,20 +56,18 @@ def encode_each(path: str, texts: list[str]) -> list[bytes]:
     ]
 
 
-def _learn(path: str, known: dict, cuts: list) -> None:
+def _learn(path: str, known: dict, cuts: list[bytes]) -> None:
     """Encode new cuts; marks after a letter are tokens of their own, so they are encoded once for all."""
-    ends = ENDS_IN_MARKS if isinstance(cuts[0], str) else re.compile(ENDS_IN_MARKS.pattern.encode())
-    halves = {cut: found.groups() for cut in cuts if (found := ends.fullmatch(cut))}
+    halves = {cut: found.groups() for cut in cuts if (found := ENDS_IN_MARKS.fullmatch(cut))}
     parts = {part for pair in halves.values() for part in pair if part not in known}
     plain = list(parts.union(cut for cut in cuts if cut not in halves))
-    texts = [c.decode() if isinstance(c, bytes) else c for c in plain]
-    known.update(zip(plain, encode_each(path, texts)))
+    known.update(zip(plain, encode_each(path, [c.decode() for c in plain])))
     known.update((cut, known[word] + known[marks]) for cut, (word, marks) in halves.items())
 
 
-def _known(path: str, kind: str, cuts: list[list]) -> dict:
-    """The memory of ``kind``, in which every one of the ``cuts`` is known."""
-    known = _memory(path, kind)
+def _known(path: str, cuts: list[list[bytes]]) -> dict:
+    """The memory, in which every one of the ``cuts`` is known."""
+    known = _memory(path)
     wanted = set().union(*cuts)
     new = list(wanted.difference(known))
     if len(known) + len(new) > MEMORY_ENTRIES:
@@ -97,18 +91,5 @@ def text_ids(path: str, texts: list[str]) -> Iterator[bytes]:
     """
     for at in range(0, len(texts), TEXTS_AT_ONCE):
         cuts = [_word_cuts(t) for t in texts[at : at + TEXTS_AT_ONCE]]
-        known = _known(path, "ids", cuts)
+        known = _known(path, cuts)
         yield from (b"".join(map(known.__getitem__, words)) for words in cuts)
-
-
-def count_tokens(path: str, texts: list[str]) -> Iterator[int]:
-    """Number of ids of each text, for a byte-level tokenizer that keeps white space."""
-    for at in range(0, len(texts), TEXTS_AT_ONCE):
-        part = texts[at : at + TEXTS_AT_ONCE]
-        cuts = [[] if OTHER_BLANKS.search(t) else CUTS.findall(t) for t in part]
-        known = _known(path, "counts", cuts)
-        for text, words in zip(part, cuts):
-            if words or not text:
-                yield sum(map(len, map(known.__getitem__, words))) // ID_BYTES
-            else:
-                yield len(load(path).encode(text, add_special_tokens=False).ids)
