@@ -28,7 +28,10 @@ def docs(spark):
     return spark.createDataFrame(rows, "doc_id long, text string, source string")
 
 
-def test_token_counts_equal_the_tokenizer(docs, tokenizers_dir):
+@pytest.mark.parametrize("chars, entries", [(10**7, 10**6), (30, 5)])
+def test_token_counts_equal_the_tokenizer(docs, tokenizers_dir, monkeypatch, chars, entries):
+    monkeypatch.setattr(token_counts, "BLOCK_CHARS", chars)
+    monkeypatch.setattr(token_counts, "SHARD_ENTRIES", entries)
     path = f"{tokenizers_dir}/byte_bpe_50k.json"
     whole = Tokenizer.from_file(path)
     found = {r.doc_id: r for r in token_counts.count_document_tokens(docs, path).collect()}
@@ -36,6 +39,7 @@ def test_token_counts_equal_the_tokenizer(docs, tokenizers_dir):
         count = len(whole.encode(text or "", add_special_tokens=False).ids)
         row = found[i or None]
         assert (row.n_bytes, row.n_tokens, row.over_limit) == (len((text or "").encode()), count, count > 1024)
+    assert token_counts.count_document_tokens(docs.limit(0), path).count() == 0
 
 
 def test_packing_places_every_id_once(docs, tokenizers_dir):
