@@ -24,7 +24,6 @@ from acuity.session import checkpointed
 FIT_ROWS = 10_000  # labelled documents used to learn terms and weights, chosen by hash
 MIN_DOCUMENTS = 4  # a term has contexts from at least so many toxic documents
 MIN_SHARE = 0.8  # and at least this share of all its contexts
-MIN_VARIETY = 0.5  # different contexts per use; copies of a text use a word in the same ones
 MIN_LETTERS = 4
 FUZZY_LETTERS = 5  # shorter terms must match exactly
 WINDOW = 8  # words on each side in which a quotation opens and closes
@@ -142,8 +141,9 @@ def features(lexicon: Lexicon, text: str | None) -> tuple[float, ...]:
 def learn_terms(labelled: DataFrame) -> list[str]:
     """Words that mark toxic documents (``doc_id``, ``text``, ``toxic``).
 
+    Copies of a text count as one document with the label that most of them have.
     A word's contexts are the different words before it, each counted for one
-    document. Words that mostly repeat a context come from copies of a text.
+    document.
     """
     kind = "word string, before string, toxic int, doc_id long"
 
@@ -157,14 +157,14 @@ def learn_terms(labelled: DataFrame) -> list[str]:
                                pa.array([doc] * len(found), pa.int64())]
                     yield pa.RecordBatch.from_arrays(columns, ["word", "before", "toxic", "doc_id"])
 
-    rows = labelled.select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
+    rows = labelled.groupBy("text").agg(
+        F.min("doc_id").alias("doc_id"), F.round(F.avg("toxic")).cast("int").alias("toxic"))
     contexts = (rows.mapInArrow(pairs, kind).groupBy("word", "before")
-                .agg(F.min("toxic").alias("toxic"), F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("uses")))
+                .agg(F.min("toxic").alias("toxic"), F.min("doc_id").alias("doc_id")))
     scored = contexts.groupBy("word").agg(
-        F.avg("toxic").alias("share"), (F.count(F.lit(1)) / F.sum("uses")).alias("variety"),
+        F.avg("toxic").alias("share"),
         F.countDistinct(F.when(F.col("toxic") == 1, F.col("doc_id"))).alias("docs"))
-    terms = scored.filter((F.col("docs") >= MIN_DOCUMENTS) & (F.col("share") >= MIN_SHARE)
-                          & (F.col("variety") >= MIN_VARIETY))
+    terms = scored.filter((F.col("docs") >= MIN_DOCUMENTS) & (F.col("share") >= MIN_SHARE))
     # Bounded by the bounded number of labelled documents.
     return sorted(row.word for row in terms.select("word").collect())
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import functions as F
 
 from acuity.llm import quality_model, quality_rules, toxicity
@@ -41,6 +43,18 @@ def test_terms_are_found_misspelled_and_quoted():
     assert (abuse, misspelled, quoted) == (1, 1, 1)
 
 
+def test_copies_of_a_toxic_text_leave_its_terms_known(spark):
+    rng = random.Random(2)
+    # Made up for the test: "grobnik" and "smurgel" stand for insults.
+    texts = [" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(30)) for _ in range(200)]
+    rows = [(i, f"{t} grobnik {t[:9]} smurgel" if i % 2 else t, i % 2) for i, t in enumerate(texts)]
+    rows += [(1000 + 4 * i, rows[1][1], 1) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scored = toxicity.score_toxicity(docs.drop("toxic"), docs.drop("text"), F.col("doc_id") % 4 == 3)
+    held_out = scored.filter("held_out").agg(F.count(F.lit(1)), F.sum("predicted"), F.count_if(F.col("abuse") == 2)).first()
+    assert tuple(held_out) == (50, 50, 50)
+
+
 def test_base_counts(spark):
     text = "a b c a b c x#\n\nsame line\nsame line\n é$"
     docs = spark.createDataFrame([(1, text, "en"), (2, None, None)], "doc_id long, text string, lang string")
