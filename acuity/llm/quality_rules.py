@@ -85,17 +85,18 @@ def judge_documents(
     A document fails the base rules with fewer than ``min_words`` words or with
     more than ``max_repeated`` percent of them in repeated runs of three. The
     others must lie close to their language: the average over all of its
-    documents that pass the base rules, each distinct set of counts once. NULL
+    documents that pass the base rules, copies of a text counted once. NULL
     texts are empty and fail; a NULL language is a language of its own; equal
     rows get equal verdicts.
     """
-    counted = checkpointed(map_texts(docs, ["doc_id", "lang"], count_text, COUNTS))
+    hashed = docs.select("doc_id", "lang", "text", F.xxhash64("text").alias("text_hash"))
+    counted = checkpointed(map_texts(hashed, ["doc_id", "lang", "text_hash"], count_text, COUNTS))
     failed = (F.col("n_words") < min_words) | (
         100 * F.col("n_repeat_words") > max_repeated * F.col("n_words"))
     counted = counted.withColumn("base_failed", failed)
     sizes = {"classes": 9, "common": WORD_BINS}
     typical = (counted.filter(~F.col("base_failed"))
-               .dropDuplicates(["lang", "n_words", "word_chars", "n_symbols", "n_repeat_words"])
+               .dropDuplicates(["lang", "text_hash"])
                .groupBy(F.col("lang").alias("of"))
                .agg(*[F.array(*[F.avg(F.col(name)[i]) for i in range(size)]).alias(f"usual_{name}")
                       for name, size in sizes.items()]))

@@ -55,6 +55,16 @@ def test_copies_of_a_toxic_text_leave_its_terms_known(spark):
     assert tuple(held_out) == (50, 50, 50)
 
 
+def test_texts_with_equal_counts_all_shape_their_language(spark):
+    rng = random.Random(4)
+    # Made up for the test: all plain texts have 60 words of five letters, the others are full of symbols.
+    plain = [" ".join("".join(rng.choices("abcdefghij", k=5)) for _ in range(60)) for _ in range(100)]
+    junk = [" ".join("".join(rng.choices("#$%&*", k=3 + i)) for _ in range(60)) for i in range(8)]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(plain + junk)], "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in quality_rules.judge_documents(docs).filter("kept").collect()}
+    assert kept == set(range(100))
+
+
 def test_base_counts(spark):
     text = "a b c a b c x#\n\nsame line\nsame line\n é$"
     docs = spark.createDataFrame([(1, text, "en"), (2, None, None)], "doc_id long, text string, lang string")
