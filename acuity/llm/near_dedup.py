@@ -193,7 +193,28 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
 
 
 def drop_near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
-    """The documents, with all their columns, without all but one of each near-duplicate group."""
-    grouped = near_duplicates(docs, size, percent)
-    dropped = checkpointed(grouped.filter(~F.col("kept")).select("doc_id").distinct())
-    return docs.join(broadcast_if_small(dropped), "doc_id", "left_anti").select(*docs.columns)
+    """The documents, with all their columns, without all but one row of each near-duplicate group.
+
+    Every row is compared by its own text, also rows that share an id or have
+    none. The row with the least id stays; one without an id stays only when its
+    group has no other. Texts without words are in no group and stay.
+    """
+    key = F.xxhash64("doc_id", "text")
+    found = near_duplicates(docs.select(key.alias("doc_id"), "text"), size, percent)
+    rows = checkpointed(found.filter("n_shingles > 0").select(F.col("doc_id").alias("row"), "component_id"))
+    crowds = checkpointed(rows.groupBy("component_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"))
+    members = checkpointed(rows.join(broadcast_if_small(crowds), "component_id")
+                           .groupBy("row", "component_id").agg(F.count(F.lit(1)).alias("uses")))
+
+    by_id = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row", "uses")
+    best = checkpointed(docs.select("doc_id", key.alias("row")).join(broadcast_if_small(members), "row")
+                        .groupBy("component_id").agg(F.min(by_id).alias("best")).select("best.row", "best.uses"))
+    # Rows that repeat an id and its text share a key, so they are set apart and collapsed.
+    single = best.filter("uses = 1").select("row")
+    apart = checkpointed(members.select("row").join(single, "row", "left_anti"))
+    repeated = checkpointed(best.filter("uses > 1").select("row"))
+    whole = docs.select(F.struct(*docs.columns).alias("document"), key.alias("row"))
+    once = (whole.join(broadcast_if_small(repeated), "row", "left_semi")
+            .groupBy("row").agg(F.min_by("document", F.to_json("document")).alias("document")))
+    return (whole.join(broadcast_if_small(apart), "row", "left_anti").select("document")
+            .union(once.select("document")).select("document.*"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
-from acuity.llm import near_dedup, substring_dedup
+from acuity.llm import mixing, near_dedup, substring_dedup
 
 SCHEMA = "doc_id long, text string, row int"  # a column that the operators also use inside
 
@@ -91,3 +91,16 @@ def test_near_duplicates_of_no_rows_and_of_rows_without_id(spark):
     assert near_dedup.near_duplicates(spark.createDataFrame([], schema)).count() == 0
     rows = near_dedup.near_duplicates(spark.createDataFrame([(None, "a b"), (1, "a b")], schema)).collect()
     assert {(r.component_id, r.kept) for r in rows} == {(None, True), (1, True)}
+
+
+def test_one_row_of_each_group_survives_all_stages(spark):
+    rng = random.Random(6)
+    a, b, c, d, e = (" ".join(str(rng.randint(0, 9999)) for _ in range(80)) for _ in range(5))
+    rows = [(1, a), (1, a), (2, b), (None, b), (None, c), (None, c), (4, d), (3, d + " end"), (3, e), (3, e), (5, None)]
+    docs = spark.createDataFrame([(*r, "s") for r in rows], "doc_id long, text string, source string")
+    alone = near_dedup.drop_near_duplicates(docs)
+    want = [(1, a), (2, b), (None, c), (3, d + " end"), (3, e)]
+    assert Counter((r.doc_id, r.text) for r in alone.collect()) == Counter([*want, (5, None)])
+    cut = substring_dedup.remove_repeats(alone).select(*docs.columns)
+    mixed = mixing.draw_mix(cut, share=1.0)
+    assert Counter((r.doc_id, r.text) for r in mixed.collect()) == Counter(want)
