@@ -134,16 +134,18 @@ def draw_mix(
 ) -> DataFrame:
     """The mixed documents themselves, with all their columns.
 
-    A document taken twice comes in two rows; one taken in part comes with its
-    first words only. Documents without words are not drawn.
+    A document taken twice comes in two rows. Documents are drawn whole: the one
+    at its source's threshold is taken if that comes nearer to the target than
+    leaving it out. Documents without words are not drawn.
     """
     sized = docs.select(F.struct(*docs.columns).alias("document"), F.col("source").alias("source"),
                         word_count(F.col("text")).alias("size"), _place(seed).alias("place"))
     plan = source_thresholds(checkpointed(sized.select("source", "size", "place")), weights, share, most)
+    once_more = (F.when(F.col("place") < F.col("edge"), 1)
+                 .when((F.col("place") == F.col("edge")) & (2 * F.col("last") >= F.col("held")), 1)
+                 .otherwise(0))
     drawn = (sized.join(plan, F.col("source").eqNullSafe(F.col("of")))
-             .select("document", "size", _taken().alias("taken")).filter("taken > 0")
-             .withColumn("before", F.explode(F.expr("sequence(0L, taken - 1, size)"))))
-    words = "regexp_extract_all(document.text, '[^\\\\x20\\\\x09-\\\\x0D]+', 0)"
-    text = F.expr(f"CASE WHEN taken - before >= size THEN document.text "
-                  f"ELSE array_join(slice({words}, 1, int(taken - before)), ' ') END")
-    return drawn.select(*[text.alias(c) if c == "text" else F.col("document")[c].alias(c) for c in docs.columns])
+             .select("document", "size", (F.col("repeats") + once_more).alias("times"))
+             .filter("size > 0 AND times > 0")
+             .select("document", F.explode(F.sequence(F.lit(1).cast("long"), "times"))))
+    return drawn.select("document.*")

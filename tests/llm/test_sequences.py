@@ -83,8 +83,9 @@ def test_mix_meets_targets_and_repeats(spark):
         assert 0 <= r.taken <= 2 * r.size
     assert all(abs(taken[s] - target[s]) <= 2 for s in target)
     assert math.isclose(sum(target.values()), 1.5 * sum(r.size for r in found))
-    drawn = mixing.draw_mix(docs).select(mixing.word_count(F.col("text")).alias("n")).agg(F.sum("n")).first()[0]
-    assert drawn == sum(taken.values())
+    drawn = Counter(tuple(r) for r in mixing.draw_mix(docs).collect())
+    # Whole documents only, the one at the threshold if at least half of it is wanted.
+    assert drawn == Counter({rows[r.doc_id]: (2 * r.taken + r.size) // (2 * r.size) for r in found if r.taken})
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
