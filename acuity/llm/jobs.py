@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acuity.llm import (
-    fingerprints, language_model, mixing, near_dedup, packing, quality_model, quality_rules, substring_dedup,
-    token_counts, toxicity,
+    fingerprints, language_model, mixing, near_dedup, packing, quality_model, quality_rules, secret_scan,
+    substring_dedup, token_counts, toxicity,
 )
 from acuity.llm.workers import ship_package
 from acuity.sources.tables import table_path
@@ -87,3 +87,21 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document under a model of six sevenths of them."""
     return language_model.score_texts(documents(spark, data_dir), hold_out(7, 2))
+
+
+def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find passwords, keys and tokens in every document; the first three kinds are counted and hashed."""
+    docs = spark.read.parquet(table_path(data_dir, "documents"))
+    kinds = [rule.kind for rule in secret_scan.RULES]
+
+    def listed(spans: Column) -> Column:
+        names = F.array(*map(F.lit, kinds))
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", F.element_at(names, s["kind"] + 1), s["start"], s["end"])), ",")
+
+    found = secret_scan.find_secrets(docs)
+    counts = [F.size(F.filter("secrets", lambda s, n=n: s["kind"] == n)).cast("long").alias(f"n_{kind}")
+              for n, kind in enumerate(kinds[:3])]
+    base = F.filter("secrets", lambda s: s["kind"] < 3)
+    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"),
+                        listed(F.col("secrets")).alias("spans"))
