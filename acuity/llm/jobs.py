@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acuity.llm import (
-    fingerprints, language_model, mixing, near_dedup, packing, quality_model, quality_rules, secret_scan,
+    collocations, fingerprints, language_model, mixing, near_dedup, packing, quality_model, quality_rules, secret_scan,
     substring_dedup, token_counts, toxicity,
 )
 from acuity.llm.workers import ship_package
@@ -105,3 +105,8 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     base = F.filter("secrets", lambda s: s["kind"] < 3)
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"),
                         listed(F.col("secrets")).alias("spans"))
+
+
+def mine_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 most telling phrases of each language among those that occur 100 times."""
+    return collocations.collocations(documents(spark, data_dir))
