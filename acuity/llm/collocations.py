@@ -43,6 +43,7 @@ NEXT_WORDS = re.compile(rb"(?:[\x20\x09-\x0D.,;:!?]+[^\x20\x09-\x0D.,;:!?]+){0,%
 BLOCK = 8 << 20  # bytes of text whose phrases are listed at once
 RANGE_PHRASES = 16_000_000  # phrases whose hashes fall into one range, as long as there are few enough ranges
 MOST_RANGES = 1 << 16
+MOST_HELD = 300_000  # phrases that a task adds up before it hands them on
 MOST_BITS = 1 << 28  # of the survivors' bitmap, 32 MB
 
 
@@ -189,24 +190,37 @@ def frequent_hashes(docs: DataFrame, total: int, least: int) -> tuple[np.ndarray
 def count_phrases(docs: DataFrame, total: int, least: int) -> DataFrame:
     """``lang``, ``phrase``, its number of ``words`` and its ``count``, for all that occur ``least`` times.
 
-    Within a block, phrases are told apart by 64-bit hashes.
+    A task tells the phrases that it adds up apart by 64-bit hashes.
     """
     bitmap, lead = frequent_hashes(docs, total, least)
     shared = docs.sparkSession.sparkContext.broadcast(bitmap)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marks = shared.value
+        marks, held = shared.value, {}
+
+        def release() -> pa.RecordBatch:
+            columns = zip(*held.values()) if held else [()] * 4
+            batch = pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int32(), pa.int64()))],
+                ["lang", "phrase", "words", "count"])
+            held.clear()
+            return batch
+
         for lang, data, limit in text_blocks(batches):
             for words, keys, starts, ends in phrases(lang, data, limit):
                 place = keys >> np.uint64(64 - lead)
                 maybe = (marks[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
-                _, first, counts = np.unique(keys[maybe], return_index=True, return_counts=True)
-                texts = [b" ".join(data[a:b].split()).lower().decode("utf-8", "replace")
-                         for a, b in zip(starts[maybe][first].tolist(), ends[maybe][first].tolist())]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(texts), pa.string()), pa.array(texts, pa.string()),
-                     pa.array([words] * len(texts), pa.int32()), pa.array(counts, pa.int64())],
-                    ["lang", "phrase", "words", "count"])
+                keys, first, counts = np.unique(keys[maybe], return_index=True, return_counts=True)
+                found = zip(keys.tolist(), counts.tolist(), starts[maybe][first].tolist(), ends[maybe][first].tolist())
+                for key, count, start, end in found:
+                    if key in held:
+                        held[key][3] += count
+                    else:
+                        text = b" ".join(data[start:end].split()).lower().decode("utf-8", "replace")
+                        held[key] = [lang, text, words, count]
+            if len(held) > MOST_HELD:
+                yield release()
+        yield release()
 
     return (docs.mapInArrow(counted, "lang string, phrase string, words int, count long")
             .groupBy("lang", "phrase", "words").agg(F.sum("count").alias("count")).filter(F.col("count") >= least))
