@@ -30,6 +30,16 @@ def to_dec2(c: Column) -> Column:
     return c.try_cast("decimal(38,10)").try_cast(DEC2)
 
 
+def plausible(code: Column, value: Column) -> Column:
+    """Whether a laboratory value is at most its cap, after truncation or rounding; NULL for a NULL value.
+
+    Values beyond the range of these types are compared as they are.
+    """
+    platelets = F.coalesce(to_int(value) <= rules.PLATELET_CAP, value < rules.PLATELET_CAP)
+    return F.when(code == rules.PLATELETS, platelets).otherwise(
+        F.coalesce(to_dec2(value) <= rules.LAB_CAP, value < rules.LAB_CAP))
+
+
 def hours_after(ts: Column, hours: float) -> Column:
     """``ts`` plus a number of hours; keeps timestamp_ntz."""
     seconds = float(hours) * 3600.0

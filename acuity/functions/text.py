@@ -57,3 +57,8 @@ def location(kind: Column, city: Column, state: Column, zip_: Column) -> Column:
     """The query string of a valid request: 'city,STATE,US' or 'zip,US'."""
     return (F.when(kind == MENU_CITY, F.concat(city, F.lit(","), F.upper(state), F.lit(",US")))
             .when(kind == MENU_ZIP, F.concat(zip_, F.lit(",US"))))
+
+
+def mean_and_spread(mean: Column, std: Column) -> Column:
+    """A cross-validated score as text, such as ``0.87 (+/- 0.02)``."""
+    return F.format_string("%.2f (+/- %.2f)", mean, std)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from acuity import rules
 from acuity.functions import clinical as fx
 from acuity.operators.joins import BROADCAST_MAX_ROWS, has_at_most, join_dimension
-from acuity.operators.ranking import global_positions
+from acuity.operators.ranking import sorted_positions
 from acuity.rules import Window
 
 ALL_MEASURES = ("plt", "bili", "cr", "gcs", "map", "o2sat", "rates")
@@ -298,5 +298,5 @@ def study_order(cohort: DataFrame) -> DataFrame:
     """
     num = F.col("study_id").try_cast("int")
     rows = cohort.select("study_id", num.alias("study_no"))
-    ranked = global_positions(rows, F.col("study_no"), [F.col("study_id")], "position")
+    ranked = sorted_positions(rows, [F.col("study_no").asc_nulls_last(), F.col("study_id")], "position")
     return ranked.select("study_id", "study_no", F.col("position").cast("int"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from acuity.operators.joins import within
+from acuity.operators.joins import broadcast_if_small, within
 from acuity.operators.profile import levels
 from acuity.operators.ranking import running_sums
 from acuity.session import checkpointed
@@ -30,30 +30,45 @@ def outcome_counts(df: DataFrame, actual: str, predicted: str) -> DataFrame:
     return df.groupBy(actual, predicted).agg(F.count(F.lit(1)).alias("n"))
 
 
+def label_table(df: DataFrame, actual: str, predicted: str, labels: Sequence[int] | None) -> DataFrame:
+    """The given labels, or all that occur in either column, as the column ``label``."""
+    if labels is None:
+        return levels(df, actual, predicted, name="label")
+    return df.sparkSession.createDataFrame([(v,) for v in labels], "label int")
+
+
 def confusion_matrix(df: DataFrame, actual: str, predicted: str,
                      labels: Sequence[int] | None = None) -> DataFrame:
     """Counts for every (actual, predicted) pair over the label set, zero cells kept."""
-    if labels is None:
-        labels = sorted(set(levels(df, actual)) | set(levels(df, predicted)))
-    spark = df.sparkSession
-    cells = spark.createDataFrame([(a, p) for a in labels for p in labels],
-                                  f"{actual} int, {predicted} int")
-    # At most len(labels)**2 count rows remain, so broadcasting them is safe.
-    counts = within(outcome_counts(df, actual, predicted), cells, [actual, predicted])
-    return (cells.join(F.broadcast(counts), [actual, predicted], "left")
-            .select(F.col(actual).alias("actual"), F.col(predicted).alias("predicted"),
-                    F.coalesce("n", F.lit(0)).cast("long").alias("n")))
+    found = label_table(df, actual, predicted, labels)
+    # The result is this grid: a row for every two labels.
+    cells = found.select(F.col("label").alias("actual")).join(
+        broadcast_if_small(found.select(F.col("label").alias("predicted"))))
+    counts = outcome_counts(df, actual, predicted).toDF("actual", "predicted", "n")
+    return cells.join(counts, ["actual", "predicted"], "left").select(
+        "actual", "predicted", F.coalesce("n", F.lit(0)).cast("long").alias("n"))
 
 
 def per_class(df: DataFrame, actual: str, predicted: str,
               labels: Sequence[int] | None = None) -> DataFrame:
-    """Per class: tp, predicted count, support, precision, recall, f1."""
-    cm = confusion_matrix(df, actual, predicted, labels)
-    a = cm.groupBy(F.col("actual").alias("label")).agg(
-        F.sum("n").alias("support"),
-        F.sum(F.when(F.col("actual") == F.col("predicted"), F.col("n"))).alias("tp"))
-    p = cm.groupBy(F.col("predicted").alias("label")).agg(F.sum("n").alias("n_pred"))
-    j = a.join(p, "label")
+    """Per class: tp, predicted count, support, precision, recall, f1.
+
+    Only rows count whose label and prediction are both in the label set. The
+    counts of the pairs that occur are enough, so the number of labels is free.
+    """
+    found = label_table(df, actual, predicted, labels)
+    counts = outcome_counts(df, actual, predicted).toDF("actual", "predicted", "n").dropna()
+    if labels is not None:
+        counts = counts.filter(F.col("actual").isin(*labels) & F.col("predicted").isin(*labels))
+    sides = counts.select("n", F.inline(F.array(*[
+        F.struct(F.col(c).alias("label"), F.lit(c == "actual").alias("is_actual"),
+                 (F.col("actual") == F.col("predicted")).alias("hit")) for c in ("actual", "predicted")])))
+    is_actual = F.col("is_actual")
+    sums = sides.groupBy("label").agg(
+        F.sum(F.when(is_actual, F.col("n")).otherwise(0)).alias("support"),
+        F.sum(F.when(is_actual & F.col("hit"), F.col("n")).otherwise(0)).alias("tp"),
+        F.sum(F.when(~is_actual, F.col("n")).otherwise(0)).alias("n_pred"))
+    j = found.join(sums, "label", "left").fillna(0, ["support", "tp", "n_pred"])
     prec = F.when(F.col("n_pred") > 0, F.col("tp") / F.col("n_pred")).otherwise(0.0)
     rec = F.when(F.col("support") > 0, F.col("tp") / F.col("support")).otherwise(0.0)
     j = j.withColumn("precision", prec).withColumn("recall", rec)

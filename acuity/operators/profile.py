@@ -11,17 +11,18 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from acuity.operators.joins import broadcast_if_small, has_at_most
-from acuity.operators.ranking import running_sums, sorted_positions
+from acuity.operators.joins import broadcast_if_small
+from acuity.operators.ranking import sorted_positions
 from acuity.session import checkpointed
 
-# A label or factor with more levels than this is not treated as categorical.
-MAX_LEVELS = 10_000
+# Each pass of a quantile search cuts an interval of values into so many parts.
+PARTS = 1 << 16
 
 
 def unpivot(df: DataFrame, cols: Sequence[str], value_type: str = "double",
@@ -70,12 +71,9 @@ def null_counts(df: DataFrame) -> DataFrame:
     return unpivot(agg, df.columns, "long", value="n_null")
 
 
-def levels(df: DataFrame, col: str, max_levels: int = MAX_LEVELS) -> list:
-    """Sorted non-null distinct values of a label-like column (checked to be few)."""
-    d = df.select(col).dropna().distinct()
-    if not has_at_most(d, max_levels):
-        raise ValueError(f"{col} has more than {max_levels} levels")
-    return sorted(r[0] for r in d.collect())
+def levels(df: DataFrame, *cols: str, name: str = "level") -> DataFrame:
+    """Distinct non-null values of label-like columns, as a table with the column ``name``."""
+    return df.select(F.explode(F.array(*cols)).alias(name)).dropna().distinct()
 
 
 def category_levels(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -95,48 +93,69 @@ def category_levels(df: DataFrame, cols: Sequence[str]) -> DataFrame:
                       (F.col("_pos") - F.col("_start")).cast("int").alias("level_index"), "n")
 
 
+def _narrowed(rows: DataFrame, keys: Sequence[str], intervals: DataFrame, first: bool) -> DataFrame:
+    """For each interval, the parts of it that hold the wanted ranks, in the form of ``intervals``.
+
+    The part of a value never falls as the value rises, so counts per part give
+    ranks. The ends of an interval lie in different parts: every pass narrows it.
+    """
+    v, lo, hi = F.col("_v"), F.col("_lo"), F.col("_hi")
+    # Halves, as the distance between two doubles may be too large for a double.
+    share = F.try_divide(v / 2 - lo / 2, hi / 2 - lo / 2)
+    inside = F.least(F.floor(F.coalesce(share, (v > lo).cast("double")) * PARTS), F.lit(PARTS - 1))
+    part = F.when(F.isnan(v), PARTS + 1).when(v == math.inf, PARTS).when(v == -math.inf, -1).otherwise(inside)
+
+    small = broadcast_if_small(intervals.withColumnsRenamed({k: f"{k}_of" for k in keys}))
+    same = [F.col(k).eqNullSafe(F.col(f"{k}_of")) for k in keys]
+    found = rows.join(small, same if first else [*same, v.between(lo, hi)])
+    counts = found.groupBy(*keys, F.col("_below").alias("_base"), part.alias("_part")).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_least"), F.max("_v").alias("_most"))
+    # At most PARTS rows for each interval.
+    earlier = W.partitionBy(*keys, "_base").orderBy("_part").rowsBetween(W.unboundedPreceding, -1)
+    start = F.col("_base") + F.coalesce(F.sum("_n").over(earlier), F.lit(0))
+    placed = counts.withColumn("_start", start).join(small, [*same, F.col("_base") == F.col("_below")])
+    held = F.filter("_ranks", lambda r: (r >= F.col("_start")) & (r < F.col("_start") + F.col("_n")))
+    return placed.select(*keys, F.col("_least").alias("_lo"), F.col("_most").alias("_hi"),
+                         F.col("_start").alias("_below"), held.alias("_ranks")).filter(F.size("_ranks") > 0)
+
+
 def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str,
                     probs: Sequence[float]) -> DataFrame:
     """Quantiles by linear interpolation between order statistics (position p*(n-1)).
 
-    Values are first reduced to (value, count) per group. A running count over
-    the global (groups, value) order comes from one range-partitioned sort with
-    per-partition offsets, so no group's values are ever gathered in one task,
-    and each group's first position (one row per group, size checked before
-    broadcast) turns it into positions inside the group.
+    The order statistics are searched, not sorted for. Each pass counts the
+    values in the parts of an interval and goes on with the parts that hold a
+    wanted rank, until all values in them are equal. A pass is one partially
+    aggregated count, so neither a group nor its distinct values meet in one task.
     Output: groups, n, and one column ``q<i>`` per probability.
     """
-    keys = list(groups) or ["_all"]
-    if not groups:
-        df = df.withColumn("_all", F.lit(0))
-    vc = (df.filter(F.col(value).isNotNull())
-          .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c")))
-    order = [F.col(g).asc_nulls_first() for g in keys] + [F.col(value)]
-    cum = running_sums(vc, order, ["_c"], prefix="_cum")
-    starts = cum.groupBy(*keys).agg(
-        F.min(F.col("_cum_c") - F.col("_c")).alias("_first"), F.sum("_c").alias("_n"))
-    starts = starts.select(*[F.col(g).alias(f"_g_{g}") for g in keys], "_first", "_n")
-    cond = [F.col(g).eqNullSafe(F.col(f"_g_{g}")) for g in keys]
-    cum = cum.join(broadcast_if_small(starts), cond)
-    # Row positions covered by a distinct value inside its group: [start, end] (0-based).
-    start = F.col("_cum_c") - F.col("_c") - F.col("_first")
-    end = F.col("_cum_c") - F.col("_first") - 1
-    aggs = [F.first("_n").alias("n")]
-    for i, p in enumerate(probs):
-        pos = (F.col("_n") - 1) * F.lit(p)
-        lo_pos, hi_pos = F.floor(pos), F.ceil(pos)
-        at_lo = (lo_pos >= start) & (lo_pos <= end)
-        at_hi = (hi_pos >= start) & (hi_pos <= end)
-        aggs += [F.max(F.when(at_lo, F.col(value))).alias(f"_lo{i}"),
-                 F.max(F.when(at_hi, F.col(value))).alias(f"_hi{i}"),
-                 F.max(pos - lo_pos).alias(f"_fr{i}")]
-    q = cum.groupBy(*keys).agg(*aggs)
-    outs = [F.col(g) for g in groups] + [F.col("n")]
-    for i in range(len(probs)):
-        lo, hi, fr = (F.col(f"_lo{i}").cast("double"), F.col(f"_hi{i}").cast("double"),
-                      F.col(f"_fr{i}"))
-        outs.append((lo + (hi - lo) * fr).alias(f"q{i}"))
-    return q.select(*outs)
+    keys = [f"_g{i}" for i in range(max(len(groups), 1))]
+    columns = [F.col(g).alias(k) for g, k in zip(groups, keys)] or [F.lit(0).alias(keys[0])]
+    rows = df.select(*columns, F.col(value).cast("double").alias("_v")).filter("_v IS NOT NULL")
+    finite = F.when(F.abs("_v") < math.inf, F.col("_v"))
+    sizes = checkpointed(rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), F.min(finite).alias("_lo"), F.max(finite).alias("_hi")))
+
+    places = [(F.col("n") - 1) * F.lit(float(p)) for p in probs]
+    ranks = F.array_distinct(F.array(*[f(place) for place in places for f in (F.floor, F.ceil)]))
+    intervals = sizes.select(*keys, "_lo", "_hi", F.lit(0).cast("long").alias("_below"), ranks.alias("_ranks"))
+    settled, first = [], True
+    while first or not intervals.isEmpty():
+        step = checkpointed(_narrowed(rows, keys, intervals, first))
+        settled.append(step.filter("_lo = _hi"))
+        intervals, first = step.filter("_lo < _hi"), False
+
+    # At most two ranks for each probability.
+    found = reduce(DataFrame.unionByName, settled).select(*keys, F.explode("_ranks").alias("_rank"), "_lo")
+    at = found.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("_rank", "_lo"))).alias("_at"))
+    at = at.withColumnsRenamed({k: f"{k}_of" for k in keys})
+    joined = sizes.join(at, [F.col(k).eqNullSafe(F.col(f"{k}_of")) for k in keys])
+    quantiles = []
+    for i, place in enumerate(places):
+        low, high = (F.element_at("_at", f(place)) for f in (F.floor, F.ceil))
+        between = F.when(low == high, low).otherwise(low + (high - low) * (place - F.floor(place)))
+        quantiles.append(between.alias(f"q{i}"))
+    return joined.select(*[F.col(k).alias(g) for k, g in zip(keys, groups)], "n", *quantiles)
 
 
 def describe(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -155,8 +174,6 @@ def describe(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def value_counts(df: DataFrame, col: str) -> DataFrame:
     """Distinct non-null values with counts and rank by count desc, value asc."""
-    from acuity.operators.ranking import running_sums, sorted_positions
-
     counts = df.select(F.col(col).alias("value")).dropna().groupBy("value").agg(
         F.count(F.lit(1)).alias("n"))
     ranked = sorted_positions(counts, [F.col("n").desc(), F.col("value").asc()], "rank")
@@ -215,12 +232,12 @@ def corr_matrix(df: DataFrame, cols: Sequence[str], skip_nulls: bool = True) ->
 
 def contingency(df: DataFrame, factors: Sequence[str], label: str) -> DataFrame:
     """Counts of every (factor level, label level) seen, zero cells kept."""
-    label_levels = levels(df, label)
     counts = (unpivot(df, factors, "int", name="factor", value="level", keep=[label])
               .groupBy("factor", "level", label).agg(F.count(F.lit(1)).alias("n")))
     seen = counts.select("factor", "level").dropna().distinct()
-    cells = seen.select("factor", "level",
-                        F.explode(F.array(*[F.lit(v) for v in label_levels])).alias(label))
+    # The result has a row for each level of a factor and each label.
+    labels = levels(counts, label, name=label).select(label, F.explode(F.array(*map(F.lit, factors))).alias("factor"))
+    cells = seen.join(broadcast_if_small(labels), "factor")
     return (cells.join(counts, ["factor", "level", label], "left")
             .select("factor", "level", F.col(label).cast("int").alias(label),
                     F.coalesce("n", F.lit(0)).cast("long").alias("n")))
@@ -274,10 +291,16 @@ def _min_max(df: DataFrame, col: str) -> tuple[float, float]:
 
 
 def bin_of(c: Column, lo: float, hi: float, bins: int) -> Column:
-    """Equal-width bin 0..bins-1 of [lo, hi]; the top edge falls in the last bin."""
+    """Equal-width bin 0..bins-1 of [lo, hi]: bin i begins at ``lo + i * width``; the last one includes hi.
+
+    The quotient can be off by one next to an edge, so it is compared with the edges themselves.
+    """
     width = (hi - lo) / bins if hi > lo else 1.0
-    b = F.floor((c.cast("double") - F.lit(lo)) / F.lit(width)).cast("int")
-    return F.least(b, F.lit(bins - 1))
+    v = c.cast("double")
+    near = F.floor((v - F.lit(lo)) / F.lit(width))
+    exact = (F.when(v < F.lit(lo) + near * F.lit(width), near - 1)
+             .when(v >= F.lit(lo) + (near + 1) * F.lit(width), near + 1).otherwise(near))
+    return F.greatest(F.least(exact, F.lit(bins - 1)), F.lit(0)).cast("int") if hi > lo else F.when(v.isNotNull(), 0)
 
 
 def histogram(df: DataFrame, col: str, bins: int = 20) -> DataFrame:

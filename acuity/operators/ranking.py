@@ -1,10 +1,7 @@
-"""Distributed 1-based positions in a global order, without a one-partition window.
+"""Distributed positions and running sums in a global order, without a one-partition window.
 
-Rows are cut into buckets of an integer key range. Each bucket holds at most
-``width`` distinct key values, so a window per bucket is bounded; bucket sizes
-are counted (one small row per bucket), turned into running offsets on that
-small table, and added back with a broadcast join whose size is bounded by the
-number of buckets.
+Rows are sorted by range. Each partition's row count or totals (one small row per
+partition) become running offsets, which are broadcast back and added.
 """
 
 from __future__ import annotations
@@ -17,34 +14,6 @@ from pyspark.sql import functions as F
 
 from acuity.session import checkpointed
 
-BUCKET_WIDTH = 1_000_000
-_NULL_BUCKET = 1 << 62
-
-
-def global_positions(df: DataFrame, key: Column, tiebreak: Sequence[Column], name: str,
-                     width: int = BUCKET_WIDTH) -> DataFrame:
-    """Add ``name`` = 1-based row position ordered by integer ``key`` (NULLs last), then ``tiebreak``.
-
-    For distinct integer keys each bucket holds at most ``width`` rows.
-    """
-    bucket = F.coalesce(F.floor(key.cast("long") / F.lit(width)), F.lit(_NULL_BUCKET))
-    keyed = df.withColumn("_bucket", bucket).withColumn("_key", key.cast("long"))
-    sizes = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_bucket",
-        (F.sum("_n").over(W.orderBy("_bucket").rowsBetween(W.unboundedPreceding, -1)))
-        .alias("_offset"),
-    ).select("_bucket", F.coalesce("_offset", F.lit(0)).alias("_offset"))
-    order = [F.col("_key").asc_nulls_last(), *tiebreak]
-    local = F.row_number().over(W.partitionBy("_bucket").orderBy(*order))
-    ranked = keyed.withColumn("_local", local)
-    # Offsets: one row per bucket; at most 2^63 / width buckets exist, for an
-    # int key at most 2^32 / width of them.
-    out = ranked.join(F.broadcast(offsets), "_bucket")
-    return out.withColumn(name, F.col("_offset") + F.col("_local")).drop(
-        "_bucket", "_key", "_local", "_offset")
-
-
 def sorted_positions(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Add ``name`` = 1-based position of each row in the global ``order``.
 

@@ -308,14 +308,13 @@ WHERE r.oldpeak < q.q1 - 1.5 * (q.q3 - q.q1) OR r.oldpeak > q.q3 + 1.5 * (q.q3 -
 HISTOGRAM_SQL = """
 WITH s AS (SELECT min(max_heart_rate)::DOUBLE AS lo, max(max_heart_rate)::DOUBLE AS hi
            FROM heart_records),
-b AS (SELECT least(CAST(floor((max_heart_rate - s.lo) / ((s.hi - s.lo) / 20)) AS INTEGER), 19)
-               AS bin
-      FROM heart_records, s WHERE max_heart_rate IS NOT NULL),
-g AS (SELECT CAST(range AS INTEGER) AS bin FROM range(20))
-SELECT g.bin, s.lo + g.bin * (s.hi - s.lo) / 20 AS bin_lo,
-       s.lo + (g.bin + 1) * (s.hi - s.lo) / 20 AS bin_hi, count(b.bin) AS n
-FROM g CROSS JOIN s LEFT JOIN b ON b.bin = g.bin
-GROUP BY g.bin, s.lo, s.hi
+g AS (SELECT CAST(range AS INTEGER) AS bin, lo + range * ((hi - lo) / 20) AS bin_lo,
+             lo + (range + 1) * ((hi - lo) / 20) AS bin_hi
+      FROM range(20), s)
+SELECT g.bin, g.bin_lo, g.bin_hi, count(r.max_heart_rate) AS n
+FROM g LEFT JOIN heart_records r
+  ON r.max_heart_rate >= g.bin_lo AND (r.max_heart_rate < g.bin_hi OR g.bin = 19)
+GROUP BY g.bin, g.bin_lo, g.bin_hi
 """
 
 KDE_GRID_SQL = """
@@ -336,9 +335,12 @@ PAIR_BINS_SQL = """
 WITH s AS (SELECT min(cholesterol)::DOUBLE AS lc, max(cholesterol)::DOUBLE AS hc,
                   min(max_heart_rate)::DOUBLE AS lm, max(max_heart_rate)::DOUBLE AS hm,
                   min(oldpeak) AS lo, max(oldpeak) AS ho FROM heart_records),
-b AS (SELECT least(CAST(floor((cholesterol - lc) / ((hc - lc) / 10)) AS INTEGER), 9) AS c,
-             least(CAST(floor((max_heart_rate - lm) / ((hm - lm) / 10)) AS INTEGER), 9) AS m,
-             least(CAST(floor((oldpeak - lo) / ((ho - lo) / 10)) AS INTEGER), 9) AS o
+b AS (SELECT CASE WHEN cholesterol IS NOT NULL THEN CAST(len(list_filter(range(1, 10), lambda i:
+                 lc + i * ((hc - lc) / 10) <= cholesterol)) AS INTEGER) END AS c,
+             CASE WHEN max_heart_rate IS NOT NULL THEN CAST(len(list_filter(range(1, 10), lambda i:
+                 lm + i * ((hm - lm) / 10) <= max_heart_rate)) AS INTEGER) END AS m,
+             CASE WHEN oldpeak IS NOT NULL THEN CAST(len(list_filter(range(1, 10), lambda i:
+                 lo + i * ((ho - lo) / 10) <= oldpeak)) AS INTEGER) END AS o
       FROM heart_records, s)
 SELECT 'cholesterol' AS col_a, 'max_heart_rate' AS col_b, c AS bin_a, m AS bin_b, count(*) AS n
 FROM b WHERE c IS NOT NULL AND m IS NOT NULL GROUP BY 3, 4

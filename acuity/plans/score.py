@@ -84,9 +84,7 @@ def plausible_values(spark: SparkSession, data_dir: str, lo: float | None = None
     sig = t.signals.filter(F.col("parameter_id").isin(*codes))
     w = co.window_filter(t.cohort, sig, lo, hi)
     value = F.col("value")
-    ok = (F.when(F.col("parameter_id") == rules.PLATELETS,
-                 fx.to_int(value) <= rules.PLATELET_CAP)
-          .otherwise(fx.to_dec2(value) <= rules.LAB_CAP))
+    ok = fx.plausible(F.col("parameter_id"), value)
     counts = w.groupBy("parameter_id").agg(
         F.count(F.when(value.isNotNull() & ok, 1)).alias("kept"),
         F.count(F.when(value.isNotNull() & ~ok, 1)).alias("dropped"),
@@ -370,8 +368,7 @@ def signals_quality(spark: SparkSession, data_dir: str, late_hours: float = 6) -
         F.count(F.lit(1)).alias("_k"))
     code, value, k = F.col("parameter_id"), F.col("value"), F.col("_k")
     implausible = (
-        F.when(code == rules.PLATELETS, fx.to_int(value) > rules.PLATELET_CAP)
-        .when(code.isin(rules.BILIRUBIN, rules.CREATININE), fx.to_dec2(value) > rules.LAB_CAP)
+        F.when(code.isin(rules.PLATELETS, rules.BILIRUBIN, rules.CREATININE), ~fx.plausible(code, value))
         .when(code.isin(*rules.DIASTOLIC), value <= 0)
         .when(code == rules.OXYGEN_FRACTION, value == 0)
     )

@@ -62,15 +62,27 @@ def kelvin_to_fahrenheit(k: Column) -> Column:
     return (k - F.lit(273.15)) * 9 / 5 + 32
 
 
-def report_lines(flat: DataFrame, key: str = "report_id") -> DataFrame:
-    """The text lines a user sees for each usable report."""
-    temp = F.round(kelvin_to_fahrenheit(F.col("temp")), 2)
+def _fahrenheit(label: str, kelvin: str) -> Column:
+    degrees = F.round(kelvin_to_fahrenheit(F.col(kelvin)), 2)
+    return F.concat(F.lit(f"{label}: "), F.format_string("%.2f", degrees), F.lit(" F"))
+
+
+def report_lines(flat: DataFrame, key: str = "report_id", details: bool = False) -> DataFrame:
+    """The text lines a user sees for each usable report.
+
+    ``details`` adds the felt, lowest and highest temperature and the pressure;
+    such a line is NULL where the reply lacks its value.
+    """
+    more = [
+        F.when(F.col(c).isNotNull(), _fahrenheit(label, c)).alias(f"line_{c}")
+        for c, label in (("feels_like", "Feels like"), ("temp_min", "Lowest"), ("temp_max", "Highest"))
+    ] + [F.concat(F.lit("Pressure: "), F.col("pressure").cast("long").cast("string"), F.lit(" hPa")).alias("line_pressure")]
     return flat.select(
         key,
         F.concat(F.lit("City: "), F.col("city")).alias("line_city"),
-        F.concat(F.lit("Temperature: "), F.format_string("%.2f", temp), F.lit(" F"))
-        .alias("line_temp"),
+        _fahrenheit("Temperature", "temp").alias("line_temp"),
         F.concat(F.lit("Humidity: "), F.col("humidity").cast("long").cast("string"), F.lit("%"))
         .alias("line_humidity"),
         F.concat(F.lit("Sky: "), F.col("description")).alias("line_sky"),
+        *(more if details else []),
     )

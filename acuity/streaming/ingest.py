@@ -71,6 +71,8 @@ def append_new(destination: str):
                 months = [r[0] for r in rows.select("month").distinct().collect()]
                 first, last = rows.agg(F.min("entered_at"), F.max("entered_at")).first()
                 touched = F.col("month").isin(months) & F.col("entered_at").between(first, last)
+                if None in months:
+                    touched |= F.col("month").isNull()
                 earlier = stored.filter(touched & (F.col("batch") < number)).alias("old")
                 same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in (*SIGNAL_COLUMNS, "month")]
                 rows_new = rows.alias("new").join(earlier, same, "left_anti")

@@ -27,11 +27,8 @@ def test_normalize_names_and_collision(spark):
 
 
 def test_csv_round_trip(spark, scratch):
-    df = spark.createDataFrame([(1, 2.5, None), (None, 0.0, 1)], disease.DISEASE_SCHEMA.simpleString()
-                               .replace("struct<", "").rstrip(">").split(",")[0] + " , x double, y int"
-                               ) if False else spark.createDataFrame(
-        [(1, 200, 0, 150, 1, 4, 2.5, 1), (0, None, 1, 120, 0, 2, -0.5, None)],
-        disease.DISEASE_SCHEMA)
+    df = spark.createDataFrame(
+        [(1, 200, 0, 150, 1, 4, 2.5, 1), (0, None, 1, 120, 0, 2, -0.5, None)], disease.DISEASE_SCHEMA)
     write_csv_table(df, f"{scratch}/t")
     back = read_csv_table(spark, f"{scratch}/t", disease.DISEASE_SCHEMA)
     assert back.schema == disease.DISEASE_SCHEMA
