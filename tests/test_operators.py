@@ -94,6 +94,30 @@ def test_knn_matches_brute_force(spark):
     assert got == {q: brute(q) for q in set(queries)}
 
 
+@pytest.mark.parametrize("sample", [20, 20_000])
+def test_neighbours_with_unlike_scales(spark, monkeypatch, sample):
+    import random
+
+    monkeypatch.setattr(mo, "SAMPLE", sample)
+    rng = random.Random(2)
+
+    def vector(low: float, high: float) -> tuple[float, float, int]:
+        return rng.uniform(0, 1), round(rng.uniform(low, high)), rng.randint(0, 1)
+
+    refs = [(*vector(0, 1e6), rng.choice("abc")) for _ in range(300)] + [(0.5, 7, 1, "c")] * 40
+    queries = {vector(-5e6, 5e6) for _ in range(30)} | {(0.5, 7, 1), (0.0, 0, 0)}
+    found: dict[tuple, dict] = {}
+    for r in mo.nearest(spark.createDataFrame(refs + [(None, 1, 1, "a")], "x double, y long, z int, l string"),
+                        spark.createDataFrame([*queries, (None, 1, 1)], "x double, y long, z int"),
+                        ["x", "y", "z"], "l", 5).collect():
+        found.setdefault((r.x, r.y, r.z), {})[r.label] = r.n
+    assert found.keys() == queries
+    for q in queries:
+        near = sorted((sum((a - b) * (a - b) for a, b in zip(q, r)), r[3]) for r in refs)
+        votes = [label for d, label in near if d <= near[4][0]]
+        assert found[q] == {v: votes.count(v) for v in set(votes)}
+
+
 def test_hash_splits_are_repeatable(spark):
     df = spark.range(2000).select(F.col("id"), (F.col("id") % 3).alias("g"))
     a = sp.split_by_hash(df, {"train": 0.8, "test": 0.2}, 42)
