@@ -203,6 +203,21 @@ def auc(df: DataFrame, label: str, score: str) -> DataFrame:
              F.try_divide("_w", F.col("P") * F.col("N")).alias("auc"))
 
 
+def auc_by(df: DataFrame, groups: Sequence[str], label: str, score: str) -> DataFrame:
+    """:func:`auc` of every group, all from one running sum: groups, n_pos, n_neg, auc."""
+    per = checkpointed(df.filter(F.col(score).isNotNull()).groupBy(*groups, F.col(score).alias("_s")).agg(
+        F.sum((F.col(label) == 1).cast("long")).alias("_pos"), F.sum((F.col(label) != 1).cast("long")).alias("_neg")))
+    so_far = running_sums(per, [*[F.col(g) for g in groups], F.col("_s")], ["_neg"]).withColumn(
+        "_below", F.col("cum__neg") - F.col("_neg"))
+    totals = so_far.groupBy(*[F.col(g).alias(f"_of_{g}") for g in groups]).agg(
+        F.sum("_pos").alias("n_pos"), F.sum("_neg").alias("n_neg"), F.min("_below").alias("_before"))
+    same = [F.col(g).eqNullSafe(F.col(f"_of_{g}")) for g in groups]
+    won = F.col("_pos") * (F.col("_below") - F.col("_before") + 0.5 * F.col("_neg"))
+    return so_far.join(broadcast_if_small(totals), same).groupBy(*groups, "n_pos", "n_neg").agg(
+        F.sum(won).alias("_won")).select(
+        *groups, "n_pos", "n_neg", F.try_divide("_won", F.col("n_pos") * F.col("n_neg")).alias("auc"))
+
+
 def pick_threshold(curve: DataFrame, target: float) -> DataFrame:
     """Smallest threshold whose precision reaches ``target``, else the smallest threshold."""
     pts = curve.filter(F.col("threshold").isNotNull())
