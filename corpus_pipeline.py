@@ -33,8 +33,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
     """Cut passages of 35 words or more that still occur more than once."""
     ship_package(spark)
     cut = substring_dedup.remove_repeats(docs)
+    # Only the input's columns go on. They come first; the counts behind them may share a name with one.
+    places = [f"c{i}" for i in range(len(cut.columns))]
+    cut = cut.toDF(*places).select(*places[: len(docs.columns)]).toDF(*docs.columns)
     lengths = {"n_chars": F.length("text").cast("long")} if "n_chars" in docs.columns else {}
-    return cut.withColumns(lengths).select(*docs.columns)
+    return cut.withColumns(lengths)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
