@@ -14,6 +14,7 @@ from acuity import rules
 from acuity.rules import Band
 
 DEC2 = "decimal(18,2)"
+LOWEST_FIRST = "decimal(37,25)"
 
 
 def to_int(c: Column) -> Column:
@@ -57,6 +58,29 @@ def in_window(time: Column, anchor: Column, lo: float | None, hi: float) -> Colu
     return cond
 
 
+def lowest_first(value: Column, time: Column) -> Column:
+    """One number that sorts by ``value``, to seven decimals, and then by ``time``.
+
+    Its minimum is a plain hash aggregate, while that of a struct needs a sort.
+    The seconds since the year 1 follow the value's last decimal.
+    """
+    # These types keep every intermediate result within 38 digits, so nothing is rounded.
+    bounded = F.greatest(F.least(value, F.lit(1e10)), F.lit(-1e10)).cast("decimal(18,7)")
+    seconds = (time - _year_one()).cast("interval second").cast("decimal(18,6)")
+    return (bounded + (seconds * F.expr("1e-19BD")).cast("decimal(26,25)")).cast(LOWEST_FIRST)
+
+
+def value_and_time(number: Column) -> tuple[Column, Column]:
+    """The value and the time that :func:`lowest_first` put into a number."""
+    value = F.floor(number, F.lit(7)).cast("decimal(19,7)")
+    seconds = ((number - value).cast("decimal(25,25)") * F.expr("1e19BD")).cast("decimal(18,6)")
+    return value.cast("double"), _year_one() + F.make_dt_interval(secs=seconds)
+
+
+def _year_one() -> Column:
+    return F.lit("0001-01-01").cast("timestamp_ntz")
+
+
 def flow_to_fraction(flow_ml: Column) -> Column:
     """Estimated inspired oxygen fraction from a flow in mL/min: (21 + 3 L/min) / 100."""
     litres = flow_ml.try_cast("decimal(38,10)") / F.lit(rules.FLOW_DIVISOR)

@@ -94,7 +94,7 @@ def interval_counts(cohort: DataFrame, signals: DataFrame, lo: float = 12, hi: f
 
 def _panel_columns() -> list[tuple[str, str]]:
     cols = [("plt", "int"), ("bili", fx.DEC2), ("cr", fx.DEC2), ("gcs", "int"),
-            ("map", "double"), ("o2", "struct<value:double,time:timestamp_ntz>")]
+            ("map", "double"), ("low_o2", fx.LOWEST_FIRST)]
     cols += [(c, "double") for c in RATE_COLUMNS]
     return cols
 
@@ -117,8 +117,7 @@ def _signal_candidates(win: DataFrame) -> dict[str, Column]:
         "plt": F.when((code == rules.PLATELETS) & (plt <= rules.PLATELET_CAP), plt),
         "bili": F.when((code == rules.BILIRUBIN) & (bili <= rules.LAB_CAP), bili),
         "cr": F.when((code == rules.CREATININE) & (bili <= rules.LAB_CAP), bili),
-        "o2": F.when((code == rules.O2SAT) & value.isNotNull(),
-                     F.struct(value.alias("value"), F.col("time").alias("time"))),
+        "low_o2": F.when(code == rules.O2SAT, fx.lowest_first(value, F.col("time"))),
     }
 
 
@@ -222,12 +221,13 @@ def worst_panel(
     union = reduce(DataFrame.unionByName, branches)
     aggs = [
         F.min("plt").alias("plt"), F.max("bili").alias("bili"), F.max("cr").alias("cr"),
-        F.min("gcs").alias("gcs"), F.min("map").alias("map"), F.min("o2").alias("o2"),
+        F.min("gcs").alias("gcs"), F.min("map").alias("map"), F.min("low_o2").alias("low_o2"),
     ] + [F.max(c).alias(c) for c in RATE_COLUMNS]
     panel = union.groupBy("study_id", "window").agg(*aggs)
+    o2sat, o2sat_time = fx.value_and_time(F.col("low_o2"))
     return panel.select(
         "study_id", "window", "plt", "bili", "cr", "gcs", "map",
-        fx.to_int(F.col("o2.value")).alias("o2sat"), F.col("o2.time").alias("o2sat_time"),
+        fx.to_int(o2sat).alias("o2sat"), o2sat_time.alias("o2sat_time"),
         *RATE_COLUMNS,
     )
 

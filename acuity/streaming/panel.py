@@ -81,7 +81,7 @@ class PanelUpdater:
 def _reduce(cand: DataFrame) -> DataFrame:
     """Per study and window: min/max of every candidate column (partial panel)."""
     aggs = [F.min("plt").alias("plt"), F.max("bili").alias("bili"), F.max("cr").alias("cr"),
-            F.min("gcs").alias("gcs"), F.min("map").alias("map"), F.min("o2").alias("o2")]
+            F.min("gcs").alias("gcs"), F.min("map").alias("map"), F.min("low_o2").alias("low_o2")]
     aggs += [F.max(c).alias(c) for c in co.RATE_COLUMNS]
     return cand.groupBy("study_id", "window").agg(*aggs)
 
@@ -114,9 +114,10 @@ def current_panel(spark: SparkSession, cohort: DataFrame, root: str,
     for p in parts[1:]:
         union = union.unionByName(p)
     p = _reduce(union)
+    o2sat, o2sat_time = fx.value_and_time(F.col("low_o2"))
     return p.select("study_id", "window", "plt", "bili", "cr", "gcs", "map",
-                    fx.to_int(F.col("o2.value")).alias("o2sat"),
-                    F.col("o2.time").alias("o2sat_time"), *co.RATE_COLUMNS)
+                    fx.to_int(o2sat).alias("o2sat"), o2sat_time.alias("o2sat_time"),
+                    *co.RATE_COLUMNS)
 
 
 def run_panel_stream(spark: SparkSession, stream: DataFrame, cohort: DataFrame, gcs: DataFrame,

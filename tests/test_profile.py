@@ -93,3 +93,20 @@ def test_detailed_report_lines(spark):
     r = reports.report_lines(flat, details=True).first()
     assert (r.line_temp, r.line_feels_like, r.line_temp_min) == ("Temperature: 32.00 F", None, "Lowest: 14.00 F")
     assert (r.line_temp_max, r.line_pressure) == ("Highest: 50.00 F", "Pressure: 1013 hPa")
+
+
+def test_value_and_time_in_one_number(spark):
+    rows = [(93.4, "2024-02-29 13:01:02.123456"), (93.4, "2024-02-29 13:01:02.123457"), (-5.25, "2019-01-01 00:00:00"),
+            (0.0, "9999-12-31 23:59:59.999999"), (100.0, "0001-01-01 00:00:00"), (93.4000001, "1969-07-20 20:17:40")]
+    df = spark.createDataFrame(rows, "v double, t string").withColumn("t", F.col("t").cast("timestamp_ntz"))
+    value, time = fx.value_and_time(F.col("n"))
+    found = df.withColumn("n", fx.lowest_first(F.col("v"), F.col("t"))).select("v", "t", value, time, "n").collect()
+    assert all(r[0] == r[2] and r[1] == r[3] for r in found)
+    assert sorted(found, key=lambda r: r.n) == sorted(found, key=lambda r: (r.v, r.t))
+
+
+def test_panel_needs_no_sort_aggregate(spark, data_root):
+    from acuity.plans import score
+
+    plan = score.worst_panel(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
