@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
@@ -44,6 +45,7 @@ BLOCK = 8 << 20  # bytes of text whose phrases are listed at once
 RANGE_PHRASES = 16_000_000  # phrases whose hashes fall into one range, as long as there are few enough ranges
 MOST_RANGES = 1 << 16
 MOST_HELD = 300_000  # phrases that a task adds up before it hands them on
+PHRASE = {"lang": pa.string(), "phrase": pa.string(), "words": pa.int32(), "count": pa.int64()}
 MOST_BITS = 1 << 28  # of the survivors' bitmap, 32 MB
 
 
@@ -140,10 +142,10 @@ class Summary:
         return self.keys[self.counts + self.lowered >= self.least]
 
 
-def frequent_hashes(docs: DataFrame, total: int, least: int) -> tuple[np.ndarray, int]:
+def frequent_hashes(docs: DataFrame, total: int, least: int) -> tuple[np.ndarray, int, int]:
     """A bitmap over the leading bits of the phrases' hashes, set for all that may occur ``least`` times.
 
-    ``total`` is the number of words. Also returns how many bits lead.
+    ``total`` is the number of words. Also returns how many bits lead, and how many of them name a hash range.
     """
     mass = LONGEST * total
     ranges = min(max(mass // RANGE_PHRASES, 1).bit_length(), MOST_RANGES.bit_length() - 1)
@@ -184,27 +186,31 @@ def frequent_hashes(docs: DataFrame, total: int, least: int) -> tuple[np.ndarray
     bitmap = np.zeros(1 << (lead - 3), np.uint8)
     for part, bits in found.collect():  # at most MOST_BITS in all
         bitmap[part * size : (part + 1) * size] = np.frombuffer(bits, np.uint8)
-    return bitmap, lead
+    return bitmap, lead, ranges
 
 
 def count_phrases(docs: DataFrame, total: int, least: int) -> DataFrame:
     """``lang``, ``phrase``, its number of ``words`` and its ``count``, for all that occur ``least`` times.
 
-    A task tells the phrases that it adds up apart by 64-bit hashes.
+    Counts travel as one list for each task and hash range, and are added up by
+    range. A task tells the phrases that it adds up apart by 64-bit hashes.
     """
-    bitmap, lead = frequent_hashes(docs, total, least)
+    bitmap, lead, ranges = frequent_hashes(docs, total, least)
     shared = docs.sparkSession.sparkContext.broadcast(bitmap)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks, held = shared.value, {}
 
         def release() -> pa.RecordBatch:
-            columns = zip(*held.values()) if held else [()] * 4
-            batch = pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int32(), pa.int64()))],
-                ["lang", "phrase", "words", "count"])
+            lists: dict[int, tuple[list, ...]] = {}
+            for key, entry in held.items():
+                for values, value in zip(lists.setdefault(key >> (64 - ranges), ([], [], [], [])), entry):
+                    values.append(value)
             held.clear()
-            return batch
+            columns = [[columns[i] for columns in lists.values()] for i in range(4)]
+            return pa.RecordBatch.from_arrays(
+                [pa.array(lists, pa.int64()), *[pa.array(c, pa.list_(t)) for c, t in zip(columns, PHRASE.values())]],
+                ["part", *PHRASE])
 
         for lang, data, limit in text_blocks(batches):
             for words, keys, starts, ends in phrases(lang, data, limit):
@@ -222,8 +228,21 @@ def count_phrases(docs: DataFrame, total: int, least: int) -> DataFrame:
                 yield release()
         yield release()
 
-    return (docs.mapInArrow(counted, "lang string, phrase string, words int, count long")
-            .groupBy("lang", "phrase", "words").agg(F.sum("count").alias("count")).filter(F.col("count") >= least))
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        for _, same in groupby(rows, itemgetter(0)):
+            sums: Counter = Counter()
+            for _, *columns, counts in same:
+                for phrase, count in zip(zip(*columns), counts):
+                    sums[phrase] += count
+            found = [(*phrase, count) for phrase, count in sums.items() if count >= least]
+            columns = zip(*found) if found else [()] * 4
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, PHRASE.values())], [*PHRASE])
+
+    lists = docs.mapInArrow(
+        counted, "part long, lang array<string>, phrase array<string>, words array<int>, count array<long>")
+    return lists.repartition("part").sortWithinPartitions("part").mapInArrow(
+        added, "lang string, phrase string, words int, count long")
 
 
 def collocations(docs: DataFrame, least: int = 100, top: int = 2000) -> DataFrame:
