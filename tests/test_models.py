@@ -51,3 +51,13 @@ def test_image_classifier_held_out_accuracy(spark, data_root, scratch):
     acc = out.agg(F.avg((F.col("prediction") == F.col("label_id")).cast("double"))).first()[0]
     assert acc >= 0.85
     assert out.filter((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
+
+
+def test_model_study_compares_all_models(spark, data_root, scratch):
+    rows = {r.model: r for r in classify.model_study(spark, f"{data_root}/sf0.01", out_path=scratch).collect()}
+    assert rows.keys() == {"logistic", "tree", "forest", "knn", "gnb", "vote"}
+    assert all(r.accuracy >= 0.6 and 0 <= r.precision <= 1 and 0 <= r.recall <= 1 for r in rows.values())
+    assert rows["vote"].accuracy >= min(rows[m].accuracy for m in ("logistic", "tree", "forest"))
+    assert rows["vote"].cv_auc_mean is None
+    assert all(r.cv_auc_mean >= 0.65 and r.cv_auc_std < 0.1 for r in rows.values() if r.model != "vote")
+    assert spark.read.parquet(f"{scratch}/profile").count() == 8

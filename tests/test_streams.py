@@ -98,3 +98,15 @@ def test_a_repeated_batch_replaces_its_rows(spark, data_root, scratch):
     for number in (0, 1, 1, 0):
         ig.append_new(f"{scratch}/table")(rows, number)
     assert ig.stored_signals(spark, f"{scratch}/table").count() == rows.distinct().count()
+
+
+def test_rows_without_arrival_time_are_stored_once(spark, scratch):
+    # Made-up readings; the second batch sends all rows of the first one again.
+    rows = [(1, 277, "2024-01-01 00:00:00", 90.0, None), (1, 277, "2024-01-01 00:00:00", 90.0, "2024-01-01 01:00:00")]
+    names = ["patient_id", "parameter_id", "time", "value", "entered_at"]
+    df = spark.createDataFrame(rows, "patient_id long, parameter_id int, time string, value double, entered_at string")
+    df = df.withColumns({c: F.col(c).cast("timestamp_ntz") for c in ("time", "entered_at")})
+    write = ig.append_new(f"{scratch}/signals")
+    write(df, 0)
+    write(df.unionByName(df.withColumn("patient_id", F.lit(2).cast("long"))), 1)
+    assert sorted(r.patient_id for r in ig.stored_signals(spark, f"{scratch}/signals").select(*names).collect()) == [1, 1, 2, 2]
