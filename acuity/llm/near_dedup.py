@@ -25,6 +25,7 @@ SHINGLE = 5
 PERCENT = 80
 SAMPLES = 128
 SKETCH_WORDS = 8  # 64 bits each
+FEW = 16  # nodes outside a crowd's largest part that are paired with all others
 MISSED = 1e-6  # greatest chance that a pair at the limit shares no band
 FACTORS = seeds(SAMPLES, 1) | np.uint64(1)
 
@@ -114,20 +115,65 @@ def odd_bits(a: str, b: str) -> Column:
     return sum(words[1:], words[0])
 
 
-def alike(a: Column, b: Column, apart: Column, percent: int) -> Column:
-    """Whether sets of sizes ``a`` and ``b`` with ``apart`` unshared members are similar enough."""
-    return 100 * (a + b - apart) >= percent * (a + b + apart)
-
+def full_sets(nodes: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """The shingle sets of the documents named in the columns of ``nodes``."""
+    first, second = nodes.columns
+    wanted = checkpointed(nodes.select(F.col(first).alias("node")).union(nodes.select(second)).distinct())
+    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text")
+    return checkpointed(shingle_sets(texts.join(broadcast_if_small(wanted), "node", "left_semi"), size))
+
+
+def linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` that are similar enough; full sets are read only where sketches are near."""
+    known = classes.select("node", "n_shingles", "sketch")
+    near = checkpointed(
+        pairs.join(known.toDF("a", "n_a", "sketch_a"), "a").join(known.toDF("b", "n_b", "sketch_b"), "b")
+        .filter(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+        .filter(odd_bits("sketch_a", "sketch_b") <= most_odd_bits(percent)).select("a", "b", "n_a", "n_b"))
+    sets = full_sets(near.select("a", "b"), docs, size)
+    shared = F.size(F.array_intersect("set_a", "set_b"))
+    both = near.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
+    return checkpointed(both.filter(100 * shared >= percent * (F.col("n_a") + F.col("n_b") - shared)).select("a", "b"))
+
+
+def main_parts(crowds: DataFrame) -> DataFrame:
+    """The largest part of each crowd that has several, and the number of nodes outside it."""
+    key = ["centre", "split"]
+    return (crowds.groupBy(*key, "part").agg(F.count(F.lit(1)).alias("n")).groupBy(*key)
+            .agg(F.max(F.struct("n", "part")).alias("most"), F.sum("n").alias("all"))
+            .select(*key, F.col("most.part").alias("main"), (F.col("all") - F.col("most.n")).alias("outside"))
+            .filter("outside > 0"))
+
+
+def pairs_between(crowds: DataFrame, mains: DataFrame) -> DataFrame:
+    """Pairs of nodes from different parts of a crowd."""
+    key = ["centre", "split"]
+    left = crowds.join(mains, key).filter("part != main").select(*key, F.col("node").alias("a"), F.col("part").alias("own"))
+    return left.join(crowds, key).filter("part != own").select(
+        F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
+
+
+def unlinked_pairs(crowds: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs that may be similar although no link joins their parts yet.
+
+    ``crowds`` holds ``centre``, ``node`` and ``part``. With few nodes outside
+    a crowd's largest part, these are paired with all others. Larger crowds,
+    such as texts made from one template, are split first: with the shingles
+    that the centre lacks put before those that it has, two similar sets share
+    one of their first ``100 - percent`` percent, plus one.
+    """
+    whole = crowds.withColumn("split", F.lit(0).cast("long"))
+    mains = checkpointed(main_parts(whole))
+    few = pairs_between(whole, mains.filter(F.col("outside") <= FEW))
 
-def compared(pairs: DataFrame, docs: DataFrame, size: int) -> DataFrame:
-    """The shingles in which the full sets of each pair ``centre``, ``node`` differ."""
-    nodes = pairs.select("node").union(pairs.select("centre")).distinct()
-    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(
-        broadcast_if_small(checkpointed(nodes)), "node", "left_semi")
-    sets = checkpointed(shingle_sets(texts, size))
-    both = pairs.join(sets.toDF("centre", "a"), "centre").join(sets.toDF("node", "b"), "node")
-    return checkpointed(both.select(
-        "centre", "node", F.concat(F.array_except("a", "b"), F.array_except("b", "a")).alias("apart")))
+    large = checkpointed(crowds.join(mains.filter(F.col("outside") > FEW).select("centre"), "centre", "left_semi"))
+    sets = full_sets(large.select("centre", "node"), docs, size)
+    ordered = F.concat(F.array_except("own", "common"), F.array_intersect("own", "common"))
+    first = F.floor(F.size("own") * (100 - percent) / 100).cast("int") + 1
+    split = checkpointed(
+        large.join(sets.toDF("centre", "common"), "centre").join(sets.toDF("node", "own"), "node")
+        .select("centre", "node", "part", F.explode(F.slice(ordered, F.lit(1), first)).alias("split")))
+    return few.union(pairs_between(split, main_parts(split))).distinct()
 
 
 def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
@@ -138,10 +184,10 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
     ``n_shingles``, ``component_id`` (the least id of all documents reachable by
     links) and ``kept``, true for that one document. Equal sets are collapsed
     first. All documents that share a band are compared with one of them, the
-    centre, which leaves few outside its group. Those are compared with the
-    others by sketch, and then exactly by the shingles in which both differ
-    from the centre. Empty and NULL texts
-    link with nothing. Rows that share an id are one node of the graph. Rows
+    centre; then those that this leaves in different groups are compared with
+    each other. A pair's full sets are read only when its sketches are near.
+    Texts of any length count in full. Without rows the result is empty. Empty
+    and NULL texts link with nothing. Rows that share an id are one node of the graph. Rows
     without an id are not compared: their ``component_id`` is NULL and they are kept.
     """
     rows = band_rows(percent)
@@ -160,29 +206,12 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
                .select("band", (-F.col("best.minus")).alias("centre")))
     members = checkpointed(shared.select("band", "node").join(centres, "band"))
 
-    sizes = classes.select("node", "n_shingles")
-    star = compared(members.filter("node != centre").select("centre", "node").distinct(), docs, size)
-    links = (star.join(sizes.toDF("centre", "a"), "centre").join(sizes.toDF("node", "b"), "node")
-             .filter(alike(F.col("a"), F.col("b"), F.size("apart"), percent)).select("centre", "node"))
-    links = checkpointed(links)
-
-    groups = components(links)
-    part = F.coalesce("component", "node")
-    placed = checkpointed(members.join(groups, "node", "left").select("band", "node", "centre", part.alias("part")))
-    outside = placed.join(placed.filter("node = centre").select("band", F.col("part").alias("main")), "band")
-    mixed = outside.filter("part != main").select("band").distinct()
-    same = F.coalesce("apart", F.array().cast("array<long>"))
-    open_ = checkpointed(
-        outside.join(mixed, "band", "left_semi").join(star, ["centre", "node"], "left")
-        .join(classes.select("node", "n_shingles", "sketch"), "node")
-        .select("band", "node", "part", "main", "n_shingles", "sketch", same.alias("apart")))
-    left = open_.filter("part != main").drop("main").toDF("band", "a", "part_a", "n_a", "sketch_a", "apart_a")
-    right = open_.drop("main").toDF("band", "b", "part_b", "n_b", "sketch_b", "apart_b")
-    both = F.size("apart_a") + F.size("apart_b") - 2 * F.size(F.array_intersect("apart_a", "apart_b"))
-    near = F.when(odd_bits("sketch_a", "sketch_b") <= most_odd_bits(percent),
-                  alike(F.col("n_a"), F.col("n_b"), both, percent))
-    more = left.join(right, (left["band"] == right["band"]) & (F.col("part_a") != F.col("part_b")) & near)
-    groups = components(links.union(more.select("a", "b")))
+    star = checkpointed(members.filter("node != centre").select("centre", "node").distinct())
+    links = linked(star.toDF("a", "b"), classes, docs, size, percent)
+    crowds = checkpointed(star.join(components(links), "node", "left").select(
+        "centre", "node", F.coalesce("component", "node").alias("part")))
+    more = linked(unlinked_pairs(crowds, docs, size, percent), classes, docs, size, percent)
+    groups = components(links.union(more))
 
     of_class = classes.select(*same_set, "node").join(groups, "node", "left").select(
         *same_set, F.coalesce("component", "node").alias("component"))

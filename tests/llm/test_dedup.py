@@ -104,3 +104,19 @@ def test_one_row_of_each_group_survives_all_stages(spark):
     cut = substring_dedup.remove_repeats(alone).select(*docs.columns)
     mixed = mixing.draw_mix(cut, share=1.0)
     assert Counter((r.doc_id, r.text) for r in mixed.collect()) == Counter(want)
+
+
+def test_texts_from_one_template_match_brute_force(spark):
+    rng = random.Random(8)
+    template = [str(i) for i in range(70)]
+    rows = []
+    for i in range(150):
+        own = [f"{i}-{j}" for j in range(30)]
+        rows.append((3 * i, " ".join(template + own)))
+        if i % 3 == 0:
+            rows.append((3 * i + 1, " ".join(template[rng.randint(1, 4):] + own)))
+            rows.append((3 * i + 2, " ".join(template + own[:-rng.randint(1, 12)])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for size, percent in ((3, 85), (1, 80)):
+        found = near_dedup.near_duplicates(docs, size, percent).collect()
+        assert {r[0]: tuple(r)[1:] for r in found} == groups(rows, size, percent)
