@@ -2,8 +2,8 @@
 
 Terms that mark toxic documents are learned from labels and kept in a trie. A
 Levenshtein automaton of each distinct word of the corpus is run against that
-trie, so that misspellings are found too. The words around a hit tell a quoted
-term from an abusive one, and a logistic model weighs both.
+trie, so that misspellings are found too. Quotation marks and reporting words
+around a hit tell a quoted term from an abusive one, and a logistic model weighs both.
 """
 
 from __future__ import annotations
@@ -26,10 +26,11 @@ MIN_DOCUMENTS = 4  # a term has contexts from at least so many toxic documents
 MIN_SHARE = 0.8  # and at least this share of all its contexts
 MIN_LETTERS = 4
 FUZZY_LETTERS = 5  # shorter terms must match exactly
-WINDOW = 8  # words on each side in which a quotation opens and closes
+LONGEST = 16  # words between the marks of a quotation; an opening mark without a partner ends there
 MEMORY_ENTRIES = 600_000  # distinct words remembered in one worker process
 
-OPENING, CLOSING = "\"'“„«‹‘(", "\"'”“»›’)"
+# Opening quotation marks, each with the marks that may close it.
+MARKS = {'"': '"', "'": "'", "“": "”", "„": "“”", "‘": "’", "‚": "‘’", "«": "»", "»": "«", "‹": "›", "›": "‹"}
 # Words that announce somebody else's words.
 REPORTING = frozenset("said says wrote writes called quote quoted word words term phrase".split())
 
@@ -114,21 +115,28 @@ class Lexicon:
             yield from ((i, hit[1]) for i, hit in enumerate(found) if hit)
 
 
-def is_quoted(chunks: list[str], at: int) -> bool:
-    """Whether the word stands in quotation marks or right after a reporting word."""
-    before = chunks[max(0, at - WINDOW) : at + 1]
-    after = chunks[at : at + WINDOW + 1]
-    opened = next((True for c in reversed(before) if c[0] in OPENING), False)
-    closed = next((True for c in after if c.rstrip(".,;:!?")[-1:] in tuple(CLOSING)), False)
-    return (opened and closed) or any(c.strip(",:") in REPORTING for c in before[-4:-1])
+def quotations(chunks: list[str]) -> Iterator[range]:
+    """The words of each quotation; marks are paired in the order of the text."""
+    opened, closing = None, ""
+    for at, chunk in enumerate(chunks):
+        bare = chunk.lstrip("([").rstrip(".,;:!?)]")
+        if opened is None or at - opened > LONGEST:
+            opened = at if bare[:1] in MARKS else None
+            closing = MARKS.get(bare[:1], "")
+            bare = bare[1:]
+        if opened is not None and bare and bare[-1] in closing:
+            yield range(opened, at + 1)
+            opened = None
 
 
 def features(lexicon: Lexicon, text: str | None) -> tuple[float, ...]:
     """Abusive, misspelled and quoted hits, capped at five each, and hits per hundred words."""
     chunks = (text or "").lower().split()
     abuse = misspelled = quoted = 0
-    for at, edits in lexicon.hits(chunks):
-        if is_quoted(chunks, at):
+    hits = list(lexicon.hits(chunks))
+    inside = {at for words in quotations(chunks) for at in words} if hits else ()
+    for at, edits in hits:
+        if at in inside or any(c.strip(",:") in REPORTING for c in chunks[max(0, at - 3) : at]):
             quoted += 1
         elif edits:
             misspelled += 1

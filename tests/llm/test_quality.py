@@ -11,8 +11,8 @@ from acuity.llm.jobs import hold_out
 from acuity.sources.tables import table_path
 
 
-def tables(spark, data_root):
-    return (spark.read.parquet(table_path(f"{data_root}/sf0.01", name)) for name in ("documents", "labels"))
+def tables(spark, data_root, size="sf0.01"):
+    return (spark.read.parquet(table_path(f"{data_root}/{size}", name)) for name in ("documents", "labels"))
 
 
 def accuracy(scored, labels, label: str) -> float:
@@ -26,6 +26,12 @@ def test_held_out_accuracy(spark, data_root):
     assert accuracy(toxicity.score_toxicity(docs, labels, hold_out(4, 2)), labels, "toxic") > 0.9
 
 
+def test_toxic_documents_are_found(spark, data_root):
+    docs, labels = tables(spark, data_root, "sf0.1")  # smaller tables have too few toxic labels
+    scored = toxicity.score_toxicity(docs, labels, hold_out(4, 2))
+    assert accuracy(scored, labels.filter("toxic = 1"), "toxic") > 0.9
+
+
 def test_scores_without_labels(spark):
     docs = spark.createDataFrame([(1, "a b"), (None, None)], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
@@ -43,6 +49,14 @@ def test_terms_are_found_misspelled_and_quoted():
     assert (abuse, misspelled, quoted) == (1, 1, 1)
 
 
+def test_only_words_between_paired_marks_are_quoted():
+    lexicon = toxicity.Lexicon(["rotten"])  # made-up word list; the sentences are invented too
+    for text in ('"hello" you rotten, "bye"', "you (utterly rotten) go", 'a "b you rotten', "it's rotten, isn't it'"):
+        assert toxicity.features(lexicon, text)[:3] == (1, 0, 0), text
+    for text in ('they shouted "you rotten thing!" twice', "„so rotten“, ja", "(«rotten».)", "'rotten'"):
+        assert toxicity.features(lexicon, text)[:3] == (0, 0, 1), text
+
+
 def test_copies_of_a_toxic_text_leave_its_terms_known(spark):
     rng = random.Random(2)
     # Made up for the test: "grobnik" and "smurgel" stand for insults.
