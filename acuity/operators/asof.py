@@ -1,8 +1,8 @@
 """As-of lookup: the latest event of the same key at or before each row's time.
 
-A key may hold a large share of all rows, so no window sees a whole key. Rows
-are cut by key and day; the last event before each day is carried in as one
-extra row, found from one summary row per key and day.
+A key may hold a large share of all rows, even of one day. So rows and events
+are sorted together by key and time and cut into ranges of about equal size, and
+the last event before each range is carried into it.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from acuity.session import checkpointed
+
 
 def latest_before(rows: DataFrame, events: DataFrame, key: str, row_time: str, event_time: str,
                   ties: Sequence[str], name: str = "event") -> DataFrame:
@@ -27,16 +29,21 @@ def latest_before(rows: DataFrame, events: DataFrame, key: str, row_time: str, e
     asked = rows.select(F.col(key).alias("_key"), F.col(row_time).alias("_time"),
                         F.struct(*rows.columns).alias("_row"))
 
-    day = F.to_date("_time").alias("_day")
-    last = known.groupBy("_key", day).agg(F.max("_event").alias("_event"))
-    days = asked.select("_key", day).distinct().unionByName(last, allowMissingColumns=True)
-    earlier = W.partitionBy("_key").orderBy("_day").rowsBetween(W.unboundedPreceding, -1)
-    carried = (days.groupBy("_key", "_day").agg(F.max("_event").alias("_event"))
-               .withColumn("_event", F.max("_event").over(earlier)).filter(F.col("_event").isNotNull())
-               .select("_key", F.col("_day").cast("timestamp_ntz").alias("_time"), "_event"))
-
-    every = asked.unionByName(known.unionByName(carried), allowMissingColumns=True)
-    so_far = W.partitionBy("_key", F.to_date("_time")).orderBy("_time").rangeBetween(
-        W.unboundedPreceding, W.currentRow)
-    return (every.withColumn(name, F.max("_event").over(so_far)).filter(F.col("_row").isNotNull())
+    # Events come before rows of the same time; the hash lets a cut fall between rows of one time.
+    order = ["_key", "_time", F.col("_row").isNotNull(), "_event", F.xxhash64("_row")]
+    placed = checkpointed(known.unionByName(asked, allowMissingColumns=True).orderBy(*order)
+                          .withColumn("_place", F.monotonically_increasing_id())
+                          .withColumn("_range", F.spark_partition_id()))
+
+    # One row per range, so this window and the broadcast stay small.
+    found = F.when(F.col("_event").isNotNull(), F.struct("_place", "_key", "_event"))
+    earlier = W.orderBy("_range").rowsBetween(W.unboundedPreceding, -1)
+    carried = (placed.groupBy("_range").agg(F.max_by(found, F.when(found.isNotNull(), F.col("_place"))).alias("_last"))
+               .select("_range", F.last("_last", ignorenulls=True).over(earlier).alias("_last")))
+
+    so_far = W.partitionBy("_range", "_key").orderBy("_place").rowsBetween(W.unboundedPreceding, W.currentRow)
+    before = F.when(F.col("_last._key") == F.col("_key"), F.col("_last._event"))
+    return (placed.withColumn("_near", F.last("_event", ignorenulls=True).over(so_far))
+            .filter(F.col("_row").isNotNull()).join(F.broadcast(carried), "_range")
+            .withColumn(name, F.when(F.col("_time").isNotNull(), F.coalesce("_near", before)))
             .select("_row.*", name))
