@@ -26,6 +26,7 @@ PERCENT = 80
 SAMPLES = 128
 SKETCH_WORDS = 8  # 64 bits each
 FEW = 16  # nodes outside a crowd's largest part that are paired with all others
+USUAL = 0.05  # share of a crowd in which a difference from the centre counts as usual
 MISSED = 1e-6  # greatest chance that a pair at the limit shares no band
 FACTORS = seeds(SAMPLES, 1) | np.uint64(1)
 
@@ -136,44 +137,76 @@ def linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, per
     return checkpointed(both.filter(100 * shared >= percent * (F.col("n_a") + F.col("n_b") - shared)).select("a", "b"))
 
 
-def main_parts(crowds: DataFrame) -> DataFrame:
-    """The largest part of each crowd that has several, and the number of nodes outside it."""
-    key = ["centre", "split"]
-    return (crowds.groupBy(*key, "part").agg(F.count(F.lit(1)).alias("n")).groupBy(*key)
-            .agg(F.max(F.struct("n", "part")).alias("most"), F.sum("n").alias("all"))
-            .select(*key, F.col("most.part").alias("main"), (F.col("all") - F.col("most.n")).alias("outside"))
-            .filter("outside > 0"))
+def pairs_with_few(crowds: DataFrame, mains: DataFrame) -> DataFrame:
+    """Pairs of the nodes outside a crowd's largest part with the nodes of other parts."""
+    left = crowds.join(mains, "centre").filter("part != main").select("centre", F.col("node").alias("a"), F.col("part").alias("own"))
+    return left.join(crowds, "centre").filter("part != own").select(
+        F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b"))
 
 
-def pairs_between(crowds: DataFrame, mains: DataFrame) -> DataFrame:
-    """Pairs of nodes from different parts of a crowd."""
-    key = ["centre", "split"]
-    left = crowds.join(mains, key).filter("part != main").select(*key, F.col("node").alias("a"), F.col("part").alias("own"))
-    return left.join(crowds, key).filter("part != own").select(
-        F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
+def usual_differences(nodes: DataFrame) -> DataFrame:
+    """For each centre, the differences from it that many nodes of its crowd share, rarest first."""
+    sizes = nodes.groupBy("centre").agg(F.count(F.lit(1)).alias("all"))
+    often = (nodes.select("centre", F.explode("apart").alias("key")).groupBy("centre", "key")
+             .agg(F.count(F.lit(1)).alias("n")).join(sizes, "centre").filter(F.col("n") > USUAL * F.col("all")))
+    return often.groupBy("centre").agg(F.sort_array(F.collect_list(F.struct("n", "key")))["key"].alias("usual"))
+
+
+def search_keys(nodes: DataFrame, percent: int) -> DataFrame:
+    """Shingles under which each node of a crowd is found (``index``) and searches (``probe``).
+
+    ``own`` is the node's set, ``common`` the centre's. Two bounds hold for a
+    node that is similar to one which the centre is not linked with:
+
+    * With the shingles that the centre lacks put before those that it has,
+      both nodes share one of their first ``100 - percent`` percent, plus one.
+    * The other node shares about half of the shingles in which this one
+      differs from the centre, so one of the first half is among them.
+
+    A node is indexed by the bound that needs fewer shingles: the first one
+    suits texts made from one template, the second one copies with small edits.
+    Differences that few nodes have come first, so that few nodes meet under a key.
+    """
+    nodes = checkpointed(nodes.withColumn("apart", F.concat(
+        F.array_except("own", "common"), F.array_except("common", "own"))))
+    nodes = nodes.join(usual_differences(nodes), "centre", "left").withColumn(
+        "usual", F.coalesce("usual", F.array().cast("array<long>")))
+    apart = F.concat(F.array_except("apart", "usual"), F.array_intersect("usual", "apart"))
+    ordered = F.concat(F.array_intersect("apart", "own"), F.array_intersect("own", "common"))
+    n_own, n_common, n_apart = (F.size(c).cast("long") for c in ("own", "common", "apart"))
+    first = (F.floor(n_own * (100 - percent) / 100) + 1).cast("int")
+    shared = F.floor(((100 + percent) * n_apart + (100 - percent) * (n_common - n_own)) / (2 * (100 + percent)))
+    half = (n_apart - shared).cast("int")
+    return (nodes.withColumn("apart", apart).withColumn("ordered", F.slice(ordered, F.lit(1), first)).select(
+        "centre", "node", "part",
+        F.when(half < first, F.slice("apart", F.lit(1), half)).otherwise(F.col("ordered")).alias("index"),
+        F.when(F.col("part") != F.col("home"), F.array_union("ordered", "apart")).alias("probe")))
 
 
 def unlinked_pairs(crowds: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Pairs that may be similar although no link joins their parts yet.
 
-    ``crowds`` holds ``centre``, ``node`` and ``part``. With few nodes outside
-    a crowd's largest part, these are paired with all others. Larger crowds,
-    such as texts made from one template, are split first: with the shingles
-    that the centre lacks put before those that it has, two similar sets share
-    one of their first ``100 - percent`` percent, plus one.
+    ``crowds`` holds ``centre``, ``node``, and the ``part`` of the node and that
+    of the centre (``home``). With few nodes outside a crowd's largest part,
+    these are paired with all others. In larger crowds, nodes are paired when
+    they share a search key; those at home are linked already, so only others search.
     """
-    whole = crowds.withColumn("split", F.lit(0).cast("long"))
-    mains = checkpointed(main_parts(whole))
-    few = pairs_between(whole, mains.filter(F.col("outside") <= FEW))
+    mains = checkpointed(
+        crowds.groupBy("centre", "part").agg(F.count(F.lit(1)).alias("n")).groupBy("centre")
+        .agg(F.max(F.struct("n", "part")).alias("most"), F.sum("n").alias("all"))
+        .select("centre", F.col("most.part").alias("main"), (F.col("all") - F.col("most.n")).alias("outside"))
+        .filter("outside > 0"))
+    few = pairs_with_few(crowds, mains.filter(F.col("outside") <= FEW))
 
     large = checkpointed(crowds.join(mains.filter(F.col("outside") > FEW).select("centre"), "centre", "left_semi"))
     sets = full_sets(large.select("centre", "node"), docs, size)
-    ordered = F.concat(F.array_except("own", "common"), F.array_intersect("own", "common"))
-    first = F.floor(F.size("own") * (100 - percent) / 100).cast("int") + 1
-    split = checkpointed(
-        large.join(sets.toDF("centre", "common"), "centre").join(sets.toDF("node", "own"), "node")
-        .select("centre", "node", "part", F.explode(F.slice(ordered, F.lit(1), first)).alias("split")))
-    return few.union(pairs_between(split, main_parts(split))).distinct()
+    keys = checkpointed(search_keys(
+        large.join(sets.toDF("centre", "common"), "centre").join(sets.toDF("node", "own"), "node"), percent))
+    left = keys.select("centre", F.col("node").alias("a"), F.col("part").alias("other"), F.explode("probe").alias("key"))
+    right = keys.select("centre", F.col("node").alias("b"), "part", F.explode("index").alias("key"))
+    met = left.join(right, ["centre", "key"]).filter("part != other").select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return few.union(met).distinct()
 
 
 def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
@@ -208,8 +241,11 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
 
     star = checkpointed(members.filter("node != centre").select("centre", "node").distinct())
     links = linked(star.toDF("a", "b"), classes, docs, size, percent)
-    crowds = checkpointed(star.join(components(links), "node", "left").select(
-        "centre", "node", F.coalesce("component", "node").alias("part")))
+    parts = components(links)
+    crowds = checkpointed(
+        star.join(parts, "node", "left").join(parts.toDF("centre", "centre_part"), "centre", "left").select(
+            "centre", "node", F.coalesce("component", "node").alias("part"),
+            F.coalesce("centre_part", "centre").alias("home")))
     more = linked(unlinked_pairs(crowds, docs, size, percent), classes, docs, size, percent)
     groups = components(links.union(more))
 

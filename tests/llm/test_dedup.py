@@ -120,3 +120,27 @@ def test_texts_from_one_template_match_brute_force(spark):
     for size, percent in ((3, 85), (1, 80)):
         found = near_dedup.near_duplicates(docs, size, percent).collect()
         assert {r[0]: tuple(r)[1:] for r in found} == groups(rows, size, percent)
+
+
+def test_many_edited_copies_match_brute_force_with_few_pairs(spark, monkeypatch):
+    rng = random.Random(9)
+    rows = []
+    for i in range(400):
+        words = [str(j) for j in range(120)]
+        for _ in range(rng.randint(0, 7)):
+            at = rng.randrange(len(words))
+            words[at : at + rng.randint(0, 1)] = [f"{i}-{at}"] * rng.randint(0, 1)
+        rows.append((i, " ".join(words)))
+    made = []
+    find = near_dedup.unlinked_pairs
+
+    def counted(*given):
+        pairs = find(*given)
+        made.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(near_dedup, "unlinked_pairs", counted)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_dedup.near_duplicates(docs, 3, 90).collect()
+    assert {r[0]: tuple(r)[1:] for r in found} == groups(rows, 3, 90)
+    assert made[0] < 400 * 40  # all pairs would be 79,800
