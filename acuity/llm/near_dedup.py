@@ -161,7 +161,9 @@ def search_keys(nodes: DataFrame, percent: int) -> DataFrame:
     * With the shingles that the centre lacks put before those that it has,
       both nodes share one of their first ``100 - percent`` percent, plus one.
     * The other node shares about half of the shingles in which this one
-      differs from the centre, so one of the first half is among them.
+      differs from the centre, so one of the first half is among them. In the
+      other node's differences, the first one that both share comes no later
+      than after ``(100 - percent) / percent`` of its set's size.
 
     A node is indexed by the bound that needs fewer shingles: the first one
     suits texts made from one template, the second one copies with small edits.
@@ -177,10 +179,11 @@ def search_keys(nodes: DataFrame, percent: int) -> DataFrame:
     first = (F.floor(n_own * (100 - percent) / 100) + 1).cast("int")
     shared = F.floor(((100 + percent) * n_apart + (100 - percent) * (n_common - n_own)) / (2 * (100 + percent)))
     half = (n_apart - shared).cast("int")
+    reach = (F.floor(n_own * (100 - percent) / percent) + 1).cast("int")
     return (nodes.withColumn("apart", apart).withColumn("ordered", F.slice(ordered, F.lit(1), first)).select(
         "centre", "node", "part",
         F.when(half < first, F.slice("apart", F.lit(1), half)).otherwise(F.col("ordered")).alias("index"),
-        F.when(F.col("part") != F.col("home"), F.array_union("ordered", "apart")).alias("probe")))
+        F.when(F.col("part") != F.col("home"), F.array_union("ordered", F.slice("apart", F.lit(1), reach))).alias("probe")))
 
 
 def unlinked_pairs(crowds: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
