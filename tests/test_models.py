@@ -21,6 +21,13 @@ def test_auc_equals_mllib_area_under_roc(spark, data_root):
     assert ours == pytest.approx(theirs, abs=1e-9)
 
 
+def test_auc_of_more_pairs_than_an_int_holds(spark):
+    rows = spark.range(200_000).selectExpr("cast(id % 2 as int) AS label", "id % 4 AS score", "0 AS part")
+    # Positives score 1 or 3, negatives 0 or 2: three of four pairs are won.
+    assert tuple(me.auc(rows, "label", "score").first()) == (100_000, 100_000, 0.75)
+    assert tuple(me.auc_by(rows, ["part"], "label", "score").first()) == (0, 100_000, 100_000, 0.75)
+
+
 @pytest.mark.parametrize("job,floor", [
     (classify.ml_logistic, 0.70), (classify.ml_tree, 0.65), (classify.ml_forest, 0.70),
     (classify.ml_gnb, 0.65)])
