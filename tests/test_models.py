@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from acuity.operators import metrics as me
+from acuity.operators.trees import Forest
 from acuity.plans import classify, images
 from acuity.sources.tables import read_table
 
@@ -28,6 +30,21 @@ def test_auc_of_more_pairs_than_an_int_holds(spark):
     assert tuple(me.auc_by(rows, ["part"], "label", "score").first()) == (0, 100_000, 100_000, 0.75)
 
 
+def test_forest_grows_large_nodes_in_parts(spark):
+    rows = spark.range(4000).selectExpr(
+        "id", "double(id % 61) AS a", "double(hash(id) % 1000) AS b", "double(id % 2) AS c")
+    rows = rows.selectExpr("id", "double((a > 30) != (b > 0)) AS label", "array(a, b, c) AS x").select(
+        "id", "label", array_to_vector("x").alias("features"))
+    train, test = rows.filter("id % 4 > 0"), rows.filter("id % 4 = 0")
+    model = Forest(trees=20, seed=3, node_rows=500).fit(train)
+    # No tree is grown from all of its rows by one task.
+    assert model.subtrees.groupBy("tree").count().filter("count >= 4").count() == 20
+    found = model.transform(test)
+    assert found.count() == 1000 and found.filter("prediction = label").count() >= 950
+    again = Forest(trees=20, seed=3, node_rows=500).fit(train).transform(test)
+    assert found.select("id", "probability").exceptAll(again.select("id", "probability")).isEmpty()
+
+
 @pytest.mark.parametrize("job,floor", [
     (classify.ml_logistic, 0.70), (classify.ml_tree, 0.65), (classify.ml_forest, 0.70),
     (classify.ml_gnb, 0.65)])
