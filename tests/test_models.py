@@ -8,6 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from acuity.operators import metrics as me
+from acuity.operators import models as mo
 from acuity.operators.trees import Forest
 from acuity.plans import classify, images
 from acuity.sources.tables import read_table
@@ -45,6 +46,12 @@ def test_forest_grows_large_nodes_in_parts(spark):
     assert found.select("id", "probability").exceptAll(again.select("id", "probability")).isEmpty()
 
 
+def test_tree_grows_until_its_leaves_are_pure(spark):
+    rows = spark.range(200).selectExpr("double(id % 2) AS label", "array(double(id), 1D) AS x").select(
+        "label", array_to_vector("x").alias("features"))
+    assert mo.fit_predict(mo.tree(), rows, rows).filter("prediction = label").count() == 200
+
+
 @pytest.mark.parametrize("job,floor", [
     (classify.ml_logistic, 0.70), (classify.ml_tree, 0.65), (classify.ml_forest, 0.70),
     (classify.ml_gnb, 0.65)])
